@@ -10,16 +10,21 @@ token set.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from wallet_flows.operators import cohorts, flows, ledger, prices, running, valuation
-from wallet_flows.plans import reports
-from wallet_flows.sources import scans
-from wallet_flows.sources.tables import read_table
+from pyspark.sql import types as T
+
+from wallet_flows.functions.columns import ts_lit
+from wallet_flows.operators import cohorts, flows, ledger, prices, quality, running, valuation
+from wallet_flows.plans import backfill, reports
+from wallet_flows.plans.history import run_history
+from wallet_flows.sources import ingest, scans
+from wallet_flows.sources.schemas import EVM_EVENT_KEY, SOLANA_EVENT_KEY
+from wallet_flows.sources.tables import read_table, table_path
 from wallet_flows.specs import load_pnl_bands, load_token_specs, spec_validation, to_utc
+from wallet_flows.storage import fingerprint, job_dir, path_exists
 
 # The as-of instant of the standard run; every job takes as_of to report another one.
 DEFAULT_AS_OF = datetime(2024, 2, 25, 12, 0, 0, tzinfo=timezone.utc)
@@ -293,8 +298,179 @@ def approx_pnl_snapshot_report(spark: SparkSession, tables_dir: str, as_of=DEFAU
     return pnl_snapshot_report(spark, tables_dir, as_of, approx=True)
 
 
+# Ingest and checks --------------------------------------------------------------------------------------------
+
+
+def _out(spark, job, tables_dir, out_dir, *params):
+    return out_dir or job_dir(spark, job, tables_dir, *params)
+
+
+def evm_transfer_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean EVM transfer table: one row per event (latest delivery), partitioned by block_date."""
+    out = _out(spark, "evm_transfer_ingest", tables_dir, out_dir)
+    return ingest.ingest_evm_transfers(spark, table_path(tables_dir, "evm_transfers"), out).table
+
+
+def solana_transfer_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean Solana transfer table: one row per transfer (latest delivery), partitioned by block_date."""
+    out = _out(spark, "solana_transfer_ingest", tables_dir, out_dir)
+    return ingest.ingest_solana_transfers(spark, table_path(tables_dir, "solana_transfers"), out).table
+
+
+def price_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct usable quotes partitioned by day; NULL prices go to a quarantine table."""
+    out = _out(spark, "price_ingest", tables_dir, out_dir)
+    return ingest.ingest_prices(spark, table_path(tables_dir, "prices"), out).table
+
+
+def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transfer table and block day: deliveries, events, repeats, corrections, late and unpriced rows."""
+    evm, sol = _transfers(spark, tables_dir)
+    return quality.delivery_quality(evm, list(EVM_EVENT_KEY), "evm").unionByName(
+        quality.delivery_quality(sol, list(SOLANA_EVENT_KEY), "solana")
+    )
+
+
+def ledger_reconciliation(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None, fail_on_mismatch: bool = True
+) -> DataFrame:
+    """Per token, counts of broken ledger laws; raises when any is above 0."""
+    from wallet_flows.storage import materialize
+
+    specs = _specs(spark, tables_dir, tokens)
+    evm, sol = _transfers(spark, tables_dir)
+    as_of = to_utc(as_of)
+    evm_scan = scans.evm_transfer_scan(evm, specs, as_of)
+    sol_scan = scans.solana_transfer_scan(sol, specs, as_of)
+    the_ledger = materialize(reports.ledger_of(evm, sol, specs, as_of))
+    unbalanced = quality.unbalanced_transfers(evm_scan, "from", "to").unionByName(
+        quality.unbalanced_transfers(sol_scan, "from_owner", "to_owner")
+    )
+    mismatches = quality.running_total_mismatches(
+        running.running_cost_basis(the_ledger), ledger.address_activity(the_ledger)
+    )
+    tokens_df = spark.createDataFrame([(s.token_symbol,) for s in specs], "token_symbol string")
+    out = quality.ledger_reconciliation(tokens_df, quality.ledger_law_counts(the_ledger), unbalanced, mismatches)
+    rows = out.collect()
+    if fail_on_mismatch:
+        quality.require_reconciled(rows)
+    return spark.createDataFrame(rows, out.schema)
+
+
+# Persistent ledger -----------------------------------------------------------------------------------------------
+
+BACKFILL_AS_OF = datetime(2024, 3, 1, 0, 0, 0, tzinfo=timezone.utc)
+UPSERT_FIRST_CUT = datetime(2024, 2, 20, 0, 0, 0, tzinfo=timezone.utc)
+UPSERT_SECOND_CUT = datetime(2024, 3, 8, 0, 0, 0, tzinfo=timezone.utc)
+
+
+def daily_ledger_backfill(
+    spark: SparkSession, tables_dir: str, as_of=BACKFILL_AS_OF, tokens=None, out_dir: str | None = None
+) -> DataFrame:
+    """The ledger of all history up to as_of, written per day and resumable after a stop."""
+    specs = _specs(spark, tables_dir, tokens)
+    evm, sol = _transfers(spark, tables_dir)
+    out = _out(spark, "daily_ledger_backfill", tables_dir, out_dir, to_utc(as_of), [s.token_symbol for s in specs])
+    return backfill.backfill_ledger(
+        spark, evm, sol, specs, to_utc(as_of), f"{out}/ledger", f"{out}/progress"
+    )
+
+
+def daily_ledger_upsert(
+    spark: SparkSession,
+    tables_dir: str,
+    first_cut=UPSERT_FIRST_CUT,
+    second_cut=UPSERT_SECOND_CUT,
+    tokens=None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Ledger of deliveries up to first_cut, then the deliveries up to second_cut merged into it."""
+    specs = _specs(spark, tables_dir, tokens)
+    evm, sol = _transfers(spark, tables_dir)
+    t1, t2 = ts_lit(first_cut), ts_lit(second_cut)
+    out = _out(spark, "daily_ledger_upsert", tables_dir, out_dir, to_utc(first_cut), to_utc(second_cut),
+               [s.token_symbol for s in specs])
+    store = backfill.LedgerStore(out)
+    if not path_exists(spark, f"{out}/initial_done"):
+        backfill.initial_load(
+            spark, store, evm.filter(F.col("ingested_at") <= t1), sol.filter(F.col("ingested_at") <= t1), specs
+        )
+        spark.createDataFrame([("initial",)], "step string").write.mode("overwrite").parquet(f"{out}/initial_done")
+    late = (F.col("ingested_at") > t1) & (F.col("ingested_at") <= t2)
+    batch_id = fingerprint(to_utc(first_cut), to_utc(second_cut))
+    backfill.merge_deliveries(spark, store, evm.filter(late), sol.filter(late), specs, batch_id)
+    return backfill.read_ledger(spark, store.ledger)
+
+
+# Dashboard history -----------------------------------------------------------------------------------------------
+
+POOL_HISTORY_START, POOL_HISTORY_END = date(2024, 2, 20), date(2024, 2, 29)
+PNL_HISTORY_START, PNL_HISTORY_END = date(2024, 2, 15), date(2024, 2, 29)
+RUN_TIME = time(12, 0, 0)
+
+POOL_HISTORY_COLUMNS = [
+    "run_date", "token_symbol", "chain_name", "d", "p80_net_flow_usd_to_date", "eligible_address_count",
+    "token_price_usd", "candidate_count_daily", "candidate_net_flow_usd_sum_daily",
+    "candidate_avg_net_flow_usd_daily", "p80_net_flow_usd_to_date_ma7",
+]
+PNL_HISTORY_COLUMNS = [
+    "run_date", "token_symbol", "chain_name", "as_of_date", "pnl_bucket", "bucket_order", "address_count",
+    "address_share", "avg_pnl_pct_100", "p50_pnl_pct_100", "total_position_cost_usd", "total_position_value_usd",
+    "total_unrealized_pnl_usd", "avg_hold_days", "group_total_unrealized_pnl_usd", "group_win_rate_pct_100",
+]
+
+
+def _run_dates(start, end) -> list[date]:
+    start, end = as_date(start), as_date(end)
+    return [start + timedelta(days=i) for i in range((end - start).days + 1)]
+
+
+def _run_instant(run_date: date) -> datetime:
+    return datetime.combine(run_date, RUN_TIME, tzinfo=timezone.utc)
+
+
+def _schema_of(columns, types):
+    return T.StructType([T.StructField(c, types.get(c, T.DoubleType())) for c in columns])
+
+
+def candidate_pool_history(
+    spark: SparkSession, tables_dir: str, start=POOL_HISTORY_START, end=POOL_HISTORY_END, tokens=POOL_TOKENS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """candidate_pool_report at 12:00 UTC of every date from start to end, one partition per run date."""
+    run_dates = _run_dates(start, end)
+    out = _out(spark, "candidate_pool_history", tables_dir, out_dir, list(tokens))
+    schema = _schema_of(POOL_HISTORY_COLUMNS, {
+        "run_date": T.DateType(), "token_symbol": T.StringType(), "chain_name": T.StringType(), "d": T.DateType(),
+        "eligible_address_count": T.LongType(), "candidate_count_daily": T.LongType()})
+    result = run_history(
+        spark, out, run_dates,
+        lambda day: candidate_pool_report(spark, tables_dir, _run_instant(day), tokens),
+        POOL_HISTORY_COLUMNS, schema,
+    )
+    return result.orderBy("run_date", F.col("d").desc(), "token_symbol")
+
+
+def pnl_snapshot_history(
+    spark: SparkSession, tables_dir: str, start=PNL_HISTORY_START, end=PNL_HISTORY_END, tokens=COST_BASIS_TOKENS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """pnl_snapshot_report at 12:00 UTC of every date from start to end, one partition per run date."""
+    run_dates = _run_dates(start, end)
+    out = _out(spark, "pnl_snapshot_history", tables_dir, out_dir, list(tokens))
+    schema = _schema_of(PNL_HISTORY_COLUMNS, {
+        "run_date": T.DateType(), "token_symbol": T.StringType(), "chain_name": T.StringType(),
+        "as_of_date": T.DateType(), "pnl_bucket": T.StringType(), "bucket_order": T.IntegerType(),
+        "address_count": T.LongType(), "group_win_rate_pct_100": T.LongType()})
+    result = run_history(
+        spark, out, run_dates,
+        lambda day: pnl_snapshot_report(spark, tables_dir, _run_instant(day), tokens),
+        PNL_HISTORY_COLUMNS, schema,
+    )
+    return result.orderBy("run_date", "token_symbol", "bucket_order")
+
+
 def as_date(d) -> date:
     return d if isinstance(d, date) and not isinstance(d, datetime) else date.fromisoformat(str(d)[:10])
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "F"}]

@@ -27,21 +27,22 @@ specs AS (
 )"""
 
 
-SCANS = f"""
+def _scans(window: str, deliveries: str) -> str:
+    return f"""
 evm_scan AS (
   SELECT s.token_symbol, s.chain_name, t.tx_hash, t.evt_index, t.bt AS block_time, CAST(t.bt AS DATE) AS d,
          t."from", t."to", t.amount, coalesce(t.amount_usd, 0.0) AS amount_usd
-  FROM (SELECT *, timezone('UTC', block_time) AS bt FROM evm_transfers) t
+  FROM (SELECT *, timezone('UTC', block_time) AS bt FROM evm_transfers WHERE {deliveries}) t
   JOIN specs s ON s.chain_name = 'ethereum' AND t.blockchain = 'ethereum'
-   AND t.contract_address = unhex(substr(s.evm_contract, 3)) AND t.bt >= s.cutoff AND t.bt <= {AS_OF}
+   AND t.contract_address = unhex(substr(s.evm_contract, 3)) AND {window}
   QUALIFY row_number() OVER (PARTITION BY s.token_symbol, t.tx_hash, t.evt_index ORDER BY t.ingested_at DESC) = 1
 ),
 sol_scan AS (
   SELECT s.token_symbol, s.chain_name, t.tx_id, t.instruction_index, t.bt AS block_time, CAST(t.bt AS DATE) AS d,
          t.from_owner, t.to_owner, t.amount, coalesce(t.amount_usd, 0.0) AS amount_usd
-  FROM (SELECT *, timezone('UTC', block_time) AS bt FROM solana_transfers) t
+  FROM (SELECT *, timezone('UTC', block_time) AS bt FROM solana_transfers WHERE {deliveries}) t
   JOIN specs s ON s.chain_name = 'solana' AND t.token_mint_address = s.sol_mint
-   AND t.bt >= s.cutoff AND t.bt <= {AS_OF}
+   AND {window}
   QUALIFY row_number() OVER (PARTITION BY s.token_symbol, t.tx_id, t.instruction_index ORDER BY t.ingested_at DESC) = 1
 ),
 evm_legs AS (
@@ -157,8 +158,12 @@ unrealized_pnl AS (
 )"""
 
 
-def with_ctes(tokens: tuple[str, ...] | None, body: str) -> str:
-    return f"WITH {_specs(tokens)},{SCANS}\n{body}"
+WINDOW = f"t.bt >= s.cutoff AND t.bt <= {AS_OF}"
+SCANS = _scans(WINDOW, "true")
+
+
+def with_ctes(tokens: tuple[str, ...] | None, body: str, scans: str = SCANS) -> str:
+    return f"WITH {_specs(tokens)},{scans}\n{body}"
 
 
 UNREALIZED_PNL_COLUMNS = (
@@ -442,6 +447,84 @@ TOKEN_SPEC_VALIDATION_SQL = """SELECT token_symbol, chain_name,
   CASE WHEN regexp_full_match(evm_contract, '0x[0-9a-fA-F]{40}') THEN unhex(substr(evm_contract, 3)) END AS contract_bytes
 FROM token_specs"""
 
+DAILY_LEDGER_BACKFILL_SQL = with_ctes(
+    None, "SELECT * FROM ledger", _scans("t.bt <= TIMESTAMP '2024-03-01 00:00:00'", "true")
+)
+DAILY_LEDGER_UPSERT_SQL = with_ctes(
+    None, "SELECT * FROM ledger", _scans("true", "timezone('UTC', ingested_at) <= TIMESTAMP '2024-03-08 00:00:00'")
+)
+
+EVM_TRANSFER_INGEST_SQL = """SELECT * FROM evm_transfers
+QUALIFY row_number() OVER (PARTITION BY blockchain, tx_hash, evt_index ORDER BY ingested_at DESC) = 1"""
+SOLANA_TRANSFER_INGEST_SQL = """SELECT * FROM solana_transfers
+QUALIFY row_number() OVER (PARTITION BY tx_id, instruction_index ORDER BY ingested_at DESC) = 1"""
+PRICE_INGEST_SQL = """SELECT DISTINCT *, CAST(timezone('UTC', minute) AS DATE) AS d FROM prices WHERE price IS NOT NULL"""
+
+
+def _quality(source: str, table: str, key: str, columns: str) -> str:
+    return f"""SELECT '{source}' AS source, block_date, sum(c) AS delivered_rows, count(*) AS distinct_events,
+       sum(c) - sum(v) AS repeated_rows, count(*) FILTER (WHERE v > 1) AS corrected_events,
+       sum(late) AS late_rows, sum(nu) AS null_usd_rows
+FROM (SELECT block_date, {key}, count(*) AS c, count(DISTINCT struct_pack({columns})) AS v,
+             count(*) FILTER (WHERE ingested_at > block_time + INTERVAL 1 HOUR) AS late,
+             count(*) FILTER (WHERE amount_usd IS NULL) AS nu
+      FROM {table} GROUP BY block_date, {key})
+GROUP BY block_date"""
+
+
+INGEST_QUALITY_REPORT_SQL = (
+    _quality(
+        "evm", "evm_transfers", "blockchain, tx_hash, evt_index",
+        "blockchain, block_date, block_time, block_number, tx_hash, evt_index, contract_address, symbol, "
+        '"from", "to", amount_raw, amount, amount_usd, ingested_at',
+    )
+    + "\nUNION ALL\n"
+    + _quality(
+        "solana", "solana_transfers", "tx_id, instruction_index",
+        "block_date, block_time, block_slot, tx_id, instruction_index, token_mint_address, symbol, from_owner, "
+        "to_owner, amount, amount_usd, ingested_at",
+    )
+)
+
+LEDGER_RECONCILIATION_SQL = with_ctes(
+    None,
+    """, unbalanced AS (
+  SELECT token_symbol, count(*) FILTER (WHERE amount + (0.0 - amount) <> 0) AS n FROM evm_scan
+  WHERE "from" IS NOT NULL AND "to" IS NOT NULL AND amount IS NOT NULL GROUP BY token_symbol
+  UNION ALL
+  SELECT token_symbol, count(*) FILTER (WHERE amount + (0.0 - amount) <> 0) FROM sol_scan
+  WHERE from_owner IS NOT NULL AND to_owner IS NOT NULL AND amount IS NOT NULL GROUP BY token_symbol
+),
+laws AS (
+  SELECT token_symbol, count(*) AS ledger_rows,
+         count(*) FILTER (WHERE net_token_day IS NOT NULL AND abs(buy_token_day - sell_token_day - net_token_day)
+           > 1e-9 * greatest(abs(buy_token_day - sell_token_day), abs(net_token_day))) AS mismatches
+  FROM ledger GROUP BY token_symbol
+),
+last_rows AS (
+  SELECT token_symbol, address_key, d,
+         sum(net_token_day) OVER w AS pos, sum(net_usd_day) OVER w AS usd,
+         sum(buy_token_day) OVER w AS bt, sum(buy_usd_day) OVER w AS bu
+  FROM ledger
+  WINDOW w AS (PARTITION BY token_symbol, address_key ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+running_bad AS (
+  SELECT l.token_symbol, count(*) FILTER (WHERE
+      (l.pos IS NULL) <> (a.net_position_token IS NULL)
+      OR abs(l.pos - a.net_position_token) > 1e-9 * greatest(abs(l.pos), abs(a.net_position_token))
+      OR abs(l.usd - a.net_flow_usd) > 1e-9 * greatest(abs(l.usd), abs(a.net_flow_usd))
+      OR abs(l.bt - a.buy_token_sum) > 1e-9 * greatest(abs(l.bt), abs(a.buy_token_sum))
+      OR abs(l.bu - a.buy_usd_sum) > 1e-9 * greatest(abs(l.bu), abs(a.buy_usd_sum))) AS n
+  FROM last_rows l JOIN activity a ON a.token_symbol = l.token_symbol AND a.address_key = l.address_key
+   AND l.d = a.last_active_day
+  GROUP BY l.token_symbol
+)
+SELECT s.token_symbol, coalesce(laws.ledger_rows, 0) AS ledger_rows, coalesce(u.n, 0) AS unbalanced_transfers,
+       coalesce(laws.mismatches, 0) AS ledger_rows_buy_sell_mismatch, coalesce(r.n, 0) AS running_total_mismatch
+FROM specs s LEFT JOIN laws USING (token_symbol) LEFT JOIN unbalanced u USING (token_symbol)
+LEFT JOIN running_bad r USING (token_symbol)""",
+)
+
 # Queries whose SQL states the job's full result, keyed by job name.
 QUERIES = {
     "token_spec_validation": TOKEN_SPEC_VALIDATION_SQL,
@@ -482,4 +565,11 @@ QUERIES = {
     "cross_chain_audit_report": CROSS_CHAIN_AUDIT_REPORT_SQL,
     "pnl_snapshot_report": PNL_SNAPSHOT_REPORT_SQL,
     "cross_chain_pnl_snapshot_report": CROSS_CHAIN_PNL_SNAPSHOT_REPORT_SQL,
+    "daily_ledger_backfill": DAILY_LEDGER_BACKFILL_SQL,
+    "daily_ledger_upsert": DAILY_LEDGER_UPSERT_SQL,
+    "evm_transfer_ingest": EVM_TRANSFER_INGEST_SQL,
+    "solana_transfer_ingest": SOLANA_TRANSFER_INGEST_SQL,
+    "price_ingest": PRICE_INGEST_SQL,
+    "ingest_quality_report": INGEST_QUALITY_REPORT_SQL,
+    "ledger_reconciliation": LEDGER_RECONCILIATION_SQL,
 }

@@ -105,13 +105,15 @@ def signed_legs(
     as_of: datetime | None,
     *,
     with_lookback: bool = True,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Signed legs of every spec's transfers, Ethereum and Solana together."""
     parts = []
+    opts = dict(with_lookback=with_lookback, dedupe=dedupe)
     if evm is not None and any(s.chain_name == ETHEREUM for s in specs):
-        parts.append(evm_signed_flows(evm_transfer_scan(evm, specs, as_of, with_lookback=with_lookback)))
+        parts.append(evm_signed_flows(evm_transfer_scan(evm, specs, as_of, **opts)))
     if solana is not None and any(s.chain_name == SOLANA for s in specs):
-        parts.append(solana_signed_flows(solana_transfer_scan(solana, specs, as_of, with_lookback=with_lookback)))
+        parts.append(solana_signed_flows(solana_transfer_scan(solana, specs, as_of, **opts)))
     if not parts:
         base = evm if evm is not None else solana
         return base.sparkSession.createDataFrame([], LEGS)

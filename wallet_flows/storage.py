@@ -13,7 +13,6 @@ import json
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -123,5 +122,3 @@ def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
         reader = reader.schema(schema)
     return reader.parquet(path)
 
-
-lit_true = F.lit(True)
