@@ -16,6 +16,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wallet_flows.functions.columns import safe_div
 from wallet_flows.operators.cohorts import (
@@ -71,6 +72,15 @@ CANDIDATE_POOL_COLUMNS = [
     "p80_net_flow_usd_to_date_ma7",
 ]
 
+CANDIDATE_POOL_SCHEMA = T.StructType(
+    [
+        T.StructField(c, T.StringType() if c in ("token_symbol", "chain_name") else
+                      T.DateType() if c == "d" else
+                      T.LongType() if c in ("eligible_address_count", "candidate_count_daily") else T.DoubleType())
+        for c in CANDIDATE_POOL_COLUMNS
+    ]
+)
+
 AUDIT_COLUMNS = [
     "token_symbol",
     "chain_name",
