@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wallet_flows.storage import materialize
+from wallet_flows.functions.local import local_frame
 
 # Values that one task may sort to settle a group.
 DEFAULT_GROUP_LIMIT = 200_000
@@ -135,16 +136,34 @@ def exact_percentiles(
         F.col(_X).isNotNull()
     )
     key_fields = [vals.schema[c] for c in group_cols]
-    counts = _collect_bounded(
-        vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")),
+    # One pass settles every group of at most group_limit values: count each
+    # group, join the counts back (a small side, broadcast at run time), and
+    # rank values only within the small groups. Larger groups come back with
+    # their count alone and are narrowed below.
+    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    small = vals.join(counts.filter(F.col("_n") <= group_limit), list(group_cols))
+    ranked = small.withColumn("_rn", F.row_number().over(Window.partitionBy(*group_cols).orderBy(F.col(_X))))
+    wanted = None
+    picks = []
+    for name, p in percentiles.items():
+        f = Fraction(str(p))
+        k = F.greatest(F.lit(1).cast("long"), F.expr(f"(_n * {f.numerator} + {f.denominator - 1}) div {f.denominator}"))
+        hit = F.col("_rn") == k
+        wanted = hit if wanted is None else (wanted | hit)
+        picks.append(F.max(F.when(hit, F.col(_X))).alias(name))
+    settled = ranked.filter(wanted).groupBy(*group_cols).agg(*picks)
+    summary = _collect_bounded(
+        counts.join(settled, list(group_cols), "left"),
         MAX_TARGETS // max(1, len(percentiles)),
         "exact_percentiles",
     )
-    targets = [
-        _Target(tuple(row[c] for c in group_cols), name, row["_n"], nearest_rank(p, row["_n"]))
-        for row in counts
-        for name, p in percentiles.items()
-    ]
+    targets = []
+    for row in summary:
+        for name, p in percentiles.items():
+            t = _Target(tuple(row[c] for c in group_cols), name, row["_n"], nearest_rank(p, row["_n"]))
+            if row["_n"] <= group_limit:
+                t.value, t.done = row[name], True
+            targets.append(t)
 
     target_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in key_fields]
@@ -157,7 +176,7 @@ def exact_percentiles(
     )
 
     def target_frame(ts):
-        return spark.createDataFrame([(*t.key, t.name, t.lo, t.hi, t.rank) for t in ts], target_schema)
+        return local_frame(spark, [(*t.key, t.name, t.lo, t.hi, t.rank) for t in ts], target_schema)
 
     def restrict(source, ts, by_name):
         tf = F.broadcast(target_frame(ts))
@@ -185,7 +204,7 @@ def exact_percentiles(
             F.percentile_approx(_X, grid, SKETCH_ACCURACY).alias(_GRID)
         )
         grids = {(tuple(r[c] for c in group_cols), r[_P]): [float(v) for v in r[_GRID]] for r in sketches.collect()}
-        grid_df = spark.createDataFrame([(*k[0], k[1], v) for k, v in grids.items()], grid_schema)
+        grid_df = local_frame(spark, [(*k[0], k[1], v) for k, v in grids.items()], grid_schema)
         hist = (
             current.join(F.broadcast(grid_df), [*group_cols, _P])
             .select(
@@ -239,7 +258,7 @@ def exact_percentiles(
         + [T.StructField(name, T.DoubleType(), True) for name in percentiles]
     )
     rows = [(*key, sizes[key], *[values[key].get(name) for name in percentiles]) for key in sizes]
-    return spark.createDataFrame(rows, out_schema)
+    return local_frame(spark, rows, out_schema)
 
 
 def approx_percentiles(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wallet_flows.functions.percentiles import approx_percentiles, exact_percentiles
 from wallet_flows.operators.ledger import T_KEYS
 from wallet_flows.specs import PnlBand, TokenSpec
+from wallet_flows.functions.local import local_frame
 
 PNL_SNAPSHOT_COLUMNS = [
     "token_symbol",
@@ -78,7 +79,7 @@ def bucket_grid(spark, specs: list[TokenSpec], bands: list[PnlBand]) -> DataFram
             for b in bands
         ]
     )
-    tokens = spark.createDataFrame(
+    tokens = local_frame(spark, 
         [(s.token_symbol, s.chain_name) for s in specs], "token_symbol string, chain_name string"
     )
     return tokens.select(*T_KEYS, F.inline(band_array))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from wallet_flows.functions.columns import ts_lit, utc_date
 from wallet_flows.specs import TokenSpec, spec_param, to_utc
+from wallet_flows.functions.local import local_frame
 
 # The two symbols whose daily means the candidate pool report always carries.
 REPORT_PRICE_SYMBOLS = {"fet_price_usd": "FET", "rndr_price_usd": "RNDR"}
@@ -32,7 +33,7 @@ def daily_prices(scan: DataFrame) -> DataFrame:
 def _token_quotes(prices: DataFrame, specs: list[TokenSpec], as_of: datetime) -> DataFrame:
     """Each token's non-NULL quotes of its price symbol inside its own [cutoff, as_of]."""
     spark = prices.sparkSession
-    windows = spark.createDataFrame(
+    windows = local_frame(spark, 
         [(s.token_symbol, s.chain_name, s.price_symbol, s.cutoff(as_of)) for s in specs],
         T.StructType(
             [
@@ -60,7 +61,7 @@ def latest_price(prices: DataFrame, specs: list[TokenSpec], as_of: datetime) ->
     Every spec gets a row; both columns are NULL when no quote qualifies.
     """
     spark = prices.sparkSession
-    tokens = spark.createDataFrame(
+    tokens = local_frame(spark, 
         [(s.token_symbol, s.chain_name) for s in specs], "token_symbol string, chain_name string"
     )
     if not specs:
@@ -82,7 +83,7 @@ def price_coverage_check(prices: DataFrame, specs: list[TokenSpec], as_of: datet
     """Per token and every day of its window: quotes of its price symbol, and whether there are any."""
     spark = prices.sparkSession
     as_of = to_utc(as_of)
-    days = spark.createDataFrame(
+    days = local_frame(spark, 
         [(s.token_symbol, s.price_symbol, s.cutoff(as_of).date(), as_of.date()) for s in specs],
         "token_symbol string, price_symbol string, first_day date, last_day date",
     ).select("token_symbol", "price_symbol", F.explode(F.sequence("first_day", "last_day")).alias("d"))

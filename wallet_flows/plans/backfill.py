@@ -34,6 +34,7 @@ from wallet_flows.sources.schemas import (
 )
 from wallet_flows.specs import ETHEREUM, SOLANA, TokenSpec, to_utc
 from wallet_flows.storage import ProgressLog, materialize, path_exists, write_partitions
+from wallet_flows.functions.local import local_frame
 
 LEDGER_KEYS = [*A_KEYS, "d"]
 
@@ -103,7 +104,7 @@ def backfill_ledger(
             write_partitions(ledger.repartitionByRange("d", "token_symbol", "address_key"), ledger_path, "d")
             progress.record(batch)
     if not path_exists(spark, ledger_path):
-        return spark.createDataFrame([], LEDGER)
+        return local_frame(spark, [], LEDGER)
     return read_ledger(spark, ledger_path)
 
 
@@ -211,10 +212,10 @@ def merge_deliveries(
                 affected, LEDGER_KEYS, "left_anti"
             )
         else:
-            kept = spark.createDataFrame([], LEDGER)
+            kept = local_frame(spark, [], LEDGER)
         new_days = materialize(kept.unionByName(recomputed.select(*LEDGER_COLUMNS)))
         write_partitions(new_days.repartitionByRange("d", "token_symbol", "address_key"), store.ledger, "d")
-    spark.createDataFrame([(batch_id,)], "batch string").write.mode("overwrite").parquet(f"{marker}/done")
+    local_frame(spark, [(batch_id,)], "batch string").write.mode("overwrite").parquet(f"{marker}/done")
 
 
 def _widen(days: list[date]) -> list[date]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wallet_flows.storage import ProgressLog, path_exists, write_partitions
+from wallet_flows.functions.local import local_frame
 
 
 def run_history(
@@ -41,7 +42,7 @@ def run_history(
         write_partitions(result.coalesce(1), table, "run_date")
         progress.record([run_date])
     if not path_exists(spark, table):
-        return spark.createDataFrame([], schema).select(*columns)
+        return local_frame(spark, [], schema).select(*columns)
     return (
         spark.read.parquet(table).filter(F.col("run_date").isin(run_dates)).select(*columns)
     )

@@ -25,6 +25,7 @@ from wallet_flows.sources.schemas import EVM_EVENT_KEY, SOLANA_EVENT_KEY
 from wallet_flows.sources.tables import read_table, table_path
 from wallet_flows.specs import load_pnl_bands, load_token_specs, spec_validation, to_utc
 from wallet_flows.storage import fingerprint, job_dir, path_exists
+from wallet_flows.functions.local import local_frame
 
 # The as-of instant of the standard run; every job takes as_of to report another one.
 DEFAULT_AS_OF = datetime(2024, 2, 25, 12, 0, 0, tzinfo=timezone.utc)
@@ -349,12 +350,12 @@ def ledger_reconciliation(
     mismatches = quality.running_total_mismatches(
         running.running_cost_basis(the_ledger), ledger.address_activity(the_ledger)
     )
-    tokens_df = spark.createDataFrame([(s.token_symbol,) for s in specs], "token_symbol string")
+    tokens_df = local_frame(spark, [(s.token_symbol,) for s in specs], "token_symbol string")
     out = quality.ledger_reconciliation(tokens_df, quality.ledger_law_counts(the_ledger), unbalanced, mismatches)
     rows = out.collect()
     if fail_on_mismatch:
         quality.require_reconciled(rows)
-    return spark.createDataFrame(rows, out.schema)
+    return local_frame(spark, rows, out.schema)
 
 
 # Persistent ledger -----------------------------------------------------------------------------------------------
@@ -395,7 +396,7 @@ def daily_ledger_upsert(
         backfill.initial_load(
             spark, store, evm.filter(F.col("ingested_at") <= t1), sol.filter(F.col("ingested_at") <= t1), specs
         )
-        spark.createDataFrame([("initial",)], "step string").write.mode("overwrite").parquet(f"{out}/initial_done")
+        local_frame(spark, [("initial",)], "step string").write.mode("overwrite").parquet(f"{out}/initial_done")
     late = (F.col("ingested_at") > t1) & (F.col("ingested_at") <= t2)
     batch_id = fingerprint(to_utc(first_cut), to_utc(second_cut))
     backfill.merge_deliveries(spark, store, evm.filter(late), sol.filter(late), specs, batch_id)

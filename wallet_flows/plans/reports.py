@@ -55,6 +55,7 @@ from wallet_flows.sources.scans import evm_transfer_scan, price_scan, solana_tra
 from wallet_flows.sources.schemas import LEGS
 from wallet_flows.specs import ETHEREUM, SOLANA, PnlBand, TokenSpec, spec_param
 from wallet_flows.storage import materialize
+from wallet_flows.functions.local import local_frame
 
 CANDIDATE_POOL_COLUMNS = [
     "token_symbol",
@@ -126,7 +127,7 @@ def signed_legs(
         parts.append(solana_signed_flows(solana_transfer_scan(solana, specs, as_of, **opts)))
     if not parts:
         base = evm if evm is not None else solana
-        return base.sparkSession.createDataFrame([], LEGS)
+        return local_frame(base.sparkSession, [], LEGS)
     return cross_chain_flows(*parts)
 
 

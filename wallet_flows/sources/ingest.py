@@ -20,6 +20,7 @@ from wallet_flows.sources.scans import latest_delivery
 from wallet_flows.sources.schemas import EVM_EVENT_KEY, EVM_TRANSFERS, PRICES, SOLANA_EVENT_KEY, SOLANA_TRANSFERS
 from wallet_flows.sources.tables import read_checked
 from wallet_flows.storage import path_exists, write_partitions
+from wallet_flows.functions.local import local_frame
 
 
 def clean_transfers(raw: DataFrame, key_cols: list[str], schema: T.StructType) -> DataFrame:
@@ -67,7 +68,7 @@ class IngestResult:
 def _record_rejections(spark: SparkSession, out_dir: str, rejected: dict) -> None:
     if rejected:
         rows = [(f, "; ".join(p)) for f, p in sorted(rejected.items())]
-        spark.createDataFrame(rows, "file string, problems string").write.mode("overwrite").parquet(
+        local_frame(spark, rows, "file string, problems string").write.mode("overwrite").parquet(
             f"{out_dir}/rejected_files"
         )
 
@@ -126,7 +127,7 @@ def plan_merge(
     if path_exists(spark, table_path):
         current = read_day_table(spark, table_path, schema).filter(F.col("block_date").isin(days))
     else:
-        current = spark.createDataFrame([], schema)
+        current = local_frame(spark, [], schema)
     merged = materialize(clean_transfers(current.unionByName(batch), key_cols, schema))
     batch_keys = batch.select(*key_cols).distinct()
     before = materialize(current.join(batch_keys, key_cols, "left_semi"))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from wallet_flows.functions.columns import ts_lit, utc_date
 from wallet_flows.sources.schemas import EVM_EVENT_KEY, SOLANA_EVENT_KEY
 from wallet_flows.specs import ETHEREUM, SOLANA, TokenSpec, to_utc
+from wallet_flows.functions.local import local_frame
 
 EVM_SCAN = T.StructType(
     [
@@ -95,7 +96,7 @@ def _spec_windows(spark, specs, as_of, with_lookback, asset_type):
             T.StructField("_end", T.TimestampType()),
         ]
     )
-    return spark.createDataFrame(rows, schema)
+    return local_frame(spark, rows, schema)
 
 
 def _tag(rows: DataFrame, windows: DataFrame, asset_col: str) -> DataFrame:
@@ -124,7 +125,7 @@ def evm_transfer_scan(
     spark = transfers.sparkSession
     evm = [s for s in specs if s.chain_name == ETHEREUM]
     if not evm:
-        return spark.createDataFrame([], EVM_SCAN)
+        return local_frame(spark, [], EVM_SCAN)
     per_spec = []
     for s in evm:
         start, end = _window(s, as_of, with_lookback)
@@ -168,7 +169,7 @@ def solana_transfer_scan(
     spark = transfers.sparkSession
     sol = [s for s in specs if s.chain_name == SOLANA]
     if not sol:
-        return spark.createDataFrame([], SOLANA_SCAN)
+        return local_frame(spark, [], SOLANA_SCAN)
     per_spec = []
     for s in sol:
         start, end = _window(s, as_of, with_lookback)

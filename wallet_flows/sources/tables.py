@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from wallet_flows.sources.schemas import SCHEMAS
+from wallet_flows.functions.local import local_frame
 
 
 def table_path(folder: str, name: str) -> str:
@@ -70,7 +71,7 @@ def read_checked(spark: SparkSession, path: str, declared: T.StructType) -> Chec
     if accepted:
         frame = spark.read.schema(declared).parquet(*accepted)
     else:
-        frame = spark.createDataFrame([], declared)
+        frame = local_frame(spark, [], declared)
     return CheckedRead(frame, accepted, rejected)
 
 

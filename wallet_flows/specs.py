@@ -15,6 +15,7 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from wallet_flows.functions.local import local_frame
 
 # Configuration tables are collected to the driver; refuse anything larger.
 MAX_CONFIG_ROWS = 10_000
@@ -161,7 +162,7 @@ def spec_param(specs: list[TokenSpec], field: str, key: str = "token_symbol") ->
 
 def specs_frame(spark, specs: list[TokenSpec]) -> DataFrame:
     """The specs as a tiny local DataFrame (one row per token)."""
-    return spark.createDataFrame(
+    return local_frame(spark, 
         [(s.token_symbol, s.chain_name, s.price_symbol) for s in specs],
         "token_symbol string, chain_name string, price_symbol string",
     )

@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import json
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from wallet_flows.functions.local import local_frame
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -46,9 +48,16 @@ def work_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a frame that several passes read to reliable storage and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a frame that several passes read to reliable storage and read it back.
+
+    The frame is computed once and stored as Parquet in the checkpoint folder,
+    which cuts its lineage: later passes (and task retries after a lost
+    executor) read the files instead of recomputing the scans behind it.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/frames/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fingerprint(*parts) -> str:
@@ -99,11 +108,11 @@ class ProgressLog:
     def record(self, units) -> None:
         units = sorted(set(units))
         if units:
-            self.spark.createDataFrame([(u,) for u in units], "unit date").write.mode("append").parquet(self.path)
+            local_frame(self.spark, [(u,) for u in units], "unit date").write.mode("append").parquet(self.path)
 
 
 def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return local_frame(spark, [], schema)
 
 
 def date_range_units(start, end) -> list:

@@ -21,6 +21,7 @@ from wallet_flows.sources.ingest import merge_transfers, read_day_table
 from wallet_flows.sources.schemas import EVM_EVENT_KEY, EVM_TRANSFERS, PRICES, SOLANA_EVENT_KEY, SOLANA_TRANSFERS
 from wallet_flows.specs import TokenSpec
 from wallet_flows.storage import materialize, path_exists, write_partitions
+from wallet_flows.functions.local import local_frame
 
 
 def feed_stream(spark: SparkSession, feed_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -81,7 +82,7 @@ def read_stream_ledger(spark: SparkSession, store_root: str) -> DataFrame:
     if not path_exists(spark, store.ledger):
         from wallet_flows.sources.schemas import LEDGER
 
-        return spark.createDataFrame([], LEDGER)
+        return local_frame(spark, [], LEDGER)
     return read_ledger(spark, store.ledger)
 
 
@@ -116,7 +117,7 @@ def latest_price_stream(spark: SparkSession, feed_dir: str, table_path: str, che
 
 def read_latest_prices(spark: SparkSession, table_path: str) -> DataFrame:
     if not path_exists(spark, table_path):
-        return spark.createDataFrame([], LATEST_PRICE)
+        return local_frame(spark, [], LATEST_PRICE)
     return spark.read.schema(LATEST_PRICE).parquet(table_path)
 
 
@@ -137,14 +138,14 @@ class CandidatePoolStreams:
 
     def _prices(self) -> DataFrame:
         if not path_exists(self.spark, self.prices_path):
-            return self.spark.createDataFrame([], PRICES)
+            return local_frame(self.spark, [], PRICES)
         return self.spark.read.schema(PRICES).parquet(self.prices_path).select(*PRICES.fieldNames())
 
     def refresh(self) -> None:
         evm = read_day_table(self.spark, self.store.evm, EVM_TRANSFERS) if path_exists(
-            self.spark, self.store.evm) else self.spark.createDataFrame([], EVM_TRANSFERS)
+            self.spark, self.store.evm) else local_frame(self.spark, [], EVM_TRANSFERS)
         sol = read_day_table(self.spark, self.store.solana, SOLANA_TRANSFERS) if path_exists(
-            self.spark, self.store.solana) else self.spark.createDataFrame([], SOLANA_TRANSFERS)
+            self.spark, self.store.solana) else local_frame(self.spark, [], SOLANA_TRANSFERS)
         fresh = materialize(candidate_pool_report(evm, sol, self._prices(), self.specs, self.as_of))
         if not path_exists(self.spark, self.report_path):
             fresh.write.mode("overwrite").partitionBy("d").parquet(self.report_path)
