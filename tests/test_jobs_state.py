@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,9 +126,14 @@ def test_history_skips_recorded_run_dates(spark, data_root):
     assert len(first) == 10
     done = ProgressLog(spark, f"{out}/progress").done()
     assert {str(d) for d in done} == {"2024-02-27", "2024-02-28"}
-    single = jobs.pnl_snapshot_report(spark, folder, ts("2024-02-28 12:00:00")).collect()
+    single = (
+        jobs.pnl_snapshot_report(spark, folder, ts("2024-02-28 12:00:00"))
+        .withColumn("run_date", F.lit(date(2024, 2, 28)))
+        .select(*jobs.PNL_HISTORY_COLUMNS)
+        .collect()
+    )
     mine = [r for r in first if str(r["run_date"]) == "2024-02-28"]
-    assert [r["address_count"] for r in mine] == [r["address_count"] for r in single]
+    assert not diff_rows(mine, single)
     again = jobs.pnl_snapshot_history(spark, folder, "2024-02-27", "2024-02-29", out_dir=out).collect()
     assert len(again) == 15
 

@@ -143,7 +143,8 @@ def candidate_daily_rollup(thresholds: DataFrame, candidates: DataFrame) -> Data
         F.sum("net_flow_token_to_date").alias("candidate_net_flow_token_sum_daily"),
         F.sum("net_flow_usd_to_date").alias("candidate_net_flow_usd_sum_daily"),
     )
-    out = thresholds.join(per_day, [*T_KEYS, "d"], "left")
+    # Both sides hold one row per token and day.
+    out = thresholds.join(F.broadcast(per_day), [*T_KEYS, "d"], "left")
     count = F.coalesce(F.col("candidate_count_daily"), F.lit(0).cast("long"))
     usd = F.coalesce(F.col("candidate_net_flow_usd_sum_daily"), F.lit(0.0))
     return out.select(

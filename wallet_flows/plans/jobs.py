@@ -20,6 +20,7 @@ from wallet_flows.functions.columns import ts_lit
 from wallet_flows.operators import cohorts, flows, ledger, prices, quality, running, valuation
 from wallet_flows.plans import backfill, reports
 from wallet_flows.plans.history import run_history
+from wallet_flows.plans.shared_ledger import SharedLedger
 from wallet_flows.sources import ingest, scans
 from wallet_flows.sources.schemas import EVM_EVENT_KEY, SOLANA_EVENT_KEY
 from wallet_flows.sources.tables import read_table, table_path
@@ -438,34 +439,63 @@ def candidate_pool_history(
     spark: SparkSession, tables_dir: str, start=POOL_HISTORY_START, end=POOL_HISTORY_END, tokens=POOL_TOKENS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """candidate_pool_report at 12:00 UTC of every date from start to end, one partition per run date."""
+    """candidate_pool_report at 12:00 UTC of every date from start to end, one partition per run date.
+
+    The day ledger of the whole span is computed once and shared by all runs.
+    """
     run_dates = _run_dates(start, end)
     out = _out(spark, "candidate_pool_history", tables_dir, out_dir, list(tokens))
     schema = _schema_of(POOL_HISTORY_COLUMNS, {
         "run_date": T.DateType(), "token_symbol": T.StringType(), "chain_name": T.StringType(), "d": T.DateType(),
         "eligible_address_count": T.LongType(), "candidate_count_daily": T.LongType()})
+    specs = _specs(spark, tables_dir, tokens)
+    evm, sol = _transfers(spark, tables_dir)
+    prices_df = read_table(spark, tables_dir, "prices")
+    shared = _lazy_shared(evm, sol, specs, [_run_instant(d) for d in run_dates])
     result = run_history(
         spark, out, run_dates,
-        lambda day: candidate_pool_report(spark, tables_dir, _run_instant(day), tokens),
+        lambda day: reports.candidate_pool_report(
+            evm, sol, prices_df, specs, _run_instant(day), shared=shared()),
         POOL_HISTORY_COLUMNS, schema,
     )
     return result.orderBy("run_date", F.col("d").desc(), "token_symbol")
 
 
+def _lazy_shared(evm, sol, specs, instants):
+    """Build the shared day ledger on first use only (a resumed history may need none)."""
+    holder = []
+
+    def get():
+        if not holder:
+            holder.append(SharedLedger.for_instants(evm, sol, specs, instants))
+        return holder[0]
+
+    return get
+
+
 def pnl_snapshot_history(
     spark: SparkSession, tables_dir: str, start=PNL_HISTORY_START, end=PNL_HISTORY_END, tokens=COST_BASIS_TOKENS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """pnl_snapshot_report at 12:00 UTC of every date from start to end, one partition per run date."""
+    """pnl_snapshot_report at 12:00 UTC of every date from start to end, one partition per run date.
+
+    The day ledger of the whole span is computed once and shared by all runs.
+    """
     run_dates = _run_dates(start, end)
     out = _out(spark, "pnl_snapshot_history", tables_dir, out_dir, list(tokens))
     schema = _schema_of(PNL_HISTORY_COLUMNS, {
         "run_date": T.DateType(), "token_symbol": T.StringType(), "chain_name": T.StringType(),
         "as_of_date": T.DateType(), "pnl_bucket": T.StringType(), "bucket_order": T.IntegerType(),
         "address_count": T.LongType(), "group_win_rate_pct_100": T.LongType()})
+    specs = _specs(spark, tables_dir, tokens)
+    bands = load_pnl_bands(read_table(spark, tables_dir, "pnl_bands"))
+    evm, sol = _transfers(spark, tables_dir)
+    prices_df = read_table(spark, tables_dir, "prices")
+    shared = _lazy_shared(evm, sol, specs, [_run_instant(d) for d in run_dates])
     result = run_history(
         spark, out, run_dates,
-        lambda day: pnl_snapshot_report(spark, tables_dir, _run_instant(day), tokens),
+        lambda day: reports.pnl_snapshot_report(
+            evm, sol, prices_df, specs, bands, _run_instant(day), shared=shared()),
         PNL_HISTORY_COLUMNS, schema,
     )
     return result.orderBy("run_date", "token_symbol", "bucket_order")

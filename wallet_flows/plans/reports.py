@@ -131,16 +131,19 @@ def signed_legs(
     return cross_chain_flows(*parts)
 
 
-def ledger_of(evm, solana, specs, as_of, *, exclude_zero=True) -> DataFrame:
+def ledger_of(evm, solana, specs, as_of, *, exclude_zero=True, shared=None) -> DataFrame:
+    """The daily ledger of the specs' windows at as_of, from the transfers or from a shared day ledger."""
+    if shared is not None:
+        return shared.ledger_for(specs, as_of, exclude_zero=exclude_zero)
     return daily_ledger(signed_legs(evm, solana, specs, as_of), exclude_zero=exclude_zero)
 
 
 # Candidate pool --------------------------------------------------------------------------------------------------
 
 
-def pool_eligible(evm, solana, specs, as_of) -> DataFrame:
+def pool_eligible(evm, solana, specs, as_of, *, shared=None) -> DataFrame:
     """Eligible address-days, written once: both the thresholds and the candidates read them."""
-    state = running_net_flow(daily_net_flow(ledger_of(evm, solana, specs, as_of)))
+    state = running_net_flow(daily_net_flow(ledger_of(evm, solana, specs, as_of, shared=shared)))
     return materialize(eligible_daily(state, specs))
 
 
@@ -152,9 +155,10 @@ def candidate_pool_report(
     as_of: datetime,
     *,
     approx: bool = False,
+    shared=None,
 ) -> DataFrame:
     """Per token and day with an eligible address: the pool's p80, size, flows, prices and 7-row moving p80."""
-    eligible = pool_eligible(evm, solana, specs, as_of)
+    eligible = pool_eligible(evm, solana, specs, as_of, shared=shared)
     thresholds = daily_thresholds(eligible, approx=approx)
     candidates = daily_candidates(eligible, thresholds, specs)
     rollup = candidate_daily_rollup(thresholds, candidates)
@@ -170,18 +174,20 @@ def candidate_pool_report(
 # Cost basis ------------------------------------------------------------------------------------------------------
 
 
-def cohort(evm, solana, specs, as_of, *, snapshot: bool = False, approx: bool = False):
+def cohort(evm, solana, specs, as_of, *, snapshot: bool = False, approx: bool = False, shared=None):
     """Eligible holders (written once) and the token thresholds over them."""
     if snapshot:
-        positions = snapshot_positions(ledger_of(evm, solana, specs, as_of, exclude_zero=False))
+        positions = snapshot_positions(ledger_of(evm, solana, specs, as_of, exclude_zero=False, shared=shared))
     else:
-        positions = address_positions(ledger_of(evm, solana, specs, as_of))
+        positions = address_positions(ledger_of(evm, solana, specs, as_of, shared=shared))
     eligible = materialize(eligible_holders(positions, specs))
     return eligible, cohort_threshold(eligible, approx=approx)
 
 
-def valued_cohort(evm, solana, prices, specs, as_of, *, snapshot: bool = False, approx: bool = False) -> DataFrame:
-    eligible, threshold = cohort(evm, solana, specs, as_of, snapshot=snapshot, approx=approx)
+def valued_cohort(
+    evm, solana, prices, specs, as_of, *, snapshot: bool = False, approx: bool = False, shared=None
+) -> DataFrame:
+    eligible, threshold = cohort(evm, solana, specs, as_of, snapshot=snapshot, approx=approx, shared=shared)
     return unrealized_pnl(cohort_candidates(eligible, threshold, specs), latest_price(prices, specs, as_of))
 
 
@@ -251,9 +257,9 @@ def cost_basis_audit_report(
 # PnL snapshot ----------------------------------------------------------------------------------------------------
 
 
-def bucketed_cohort(evm, solana, prices, specs, bands, as_of, *, approx: bool = False) -> DataFrame:
+def bucketed_cohort(evm, solana, prices, specs, bands, as_of, *, approx: bool = False, shared=None) -> DataFrame:
     """Valued candidates with snapshot dates and their PnL band (written once)."""
-    pnl = valued_cohort(evm, solana, prices, specs, as_of, snapshot=True, approx=approx)
+    pnl = valued_cohort(evm, solana, prices, specs, as_of, snapshot=True, approx=approx, shared=shared)
     return materialize(pnl_buckets(pnl, bands).select(*PNL_BUCKET_COLUMNS))
 
 
@@ -266,9 +272,10 @@ def pnl_snapshot_report(
     as_of: datetime,
     *,
     approx: bool = False,
+    shared=None,
 ) -> DataFrame:
     """Per token, every PnL band with counts, shares, mean and median PnL %, sums and cohort totals."""
-    bucketed = bucketed_cohort(evm, solana, prices, specs, bands, as_of, approx=approx)
+    bucketed = bucketed_cohort(evm, solana, prices, specs, bands, as_of, approx=approx, shared=shared)
     stats = bucket_stats(bucketed, approx=approx)
     totals = cohort_totals(bucketed)
     return (
