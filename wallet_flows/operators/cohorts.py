@@ -16,7 +16,7 @@ broadcast into the joins that select candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallet_flows.functions.percentiles import approx_percentiles, exact_percentiles
@@ -157,3 +157,51 @@ def candidate_daily_rollup(thresholds: DataFrame, candidates: DataFrame) -> Data
         usd.alias("candidate_net_flow_usd_sum_daily"),
         F.try_divide(usd, count).alias("candidate_avg_net_flow_usd_daily"),
     )
+
+
+def cohort_turnover(thresholds: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per token and pool day: candidates that entered, stayed in or left the pool since the previous pool day.
+
+    Pool days are the days with a threshold row; the previous pool day is the
+    token's preceding one (days without eligible addresses are skipped).
+    Each candidate row is also mapped onto the token's next pool day, and a
+    full outer join of "candidate today" with "candidate on the previous pool
+    day" on address and day gives the three counts. retention_rate is
+    stayed / candidates of the previous pool day (NULL on a token's first day).
+    """
+    order = Window.partitionBy(*T_KEYS).orderBy("d")
+    days = thresholds.select(*T_KEYS, "d").withColumn("previous_d", F.lag("d").over(order))
+    step = days.filter(F.col("previous_d").isNotNull()).select(
+        *T_KEYS, F.col("previous_d").alias("_from"), F.col("d").alias("_to")
+    )
+    now = candidates.select(*A_KEYS, "d").withColumn("_now", F.lit(True))
+    # One row per token and pool day: bounded by specs x lookback days.
+    before = (
+        candidates.select(*A_KEYS, F.col("d").alias("_from"))
+        .join(F.broadcast(step), [*T_KEYS, "_from"])
+        .select(*A_KEYS, F.col("_to").alias("d"), F.lit(True).alias("_before"))
+    )
+    both = now.join(before, [*A_KEYS, "d"], "full_outer")
+    is_now = F.coalesce(F.col("_now"), F.lit(False))
+    was = F.coalesce(F.col("_before"), F.lit(False))
+    counts = both.groupBy(*T_KEYS, "d").agg(
+        F.count_if(is_now).alias("candidate_count"),
+        F.count_if(is_now & ~was).alias("entered_count"),
+        F.count_if(is_now & was).alias("stayed_count"),
+        F.count_if(was & ~is_now).alias("left_count"),
+    )
+    zero = F.lit(0).cast("long")
+    out = days.join(F.broadcast(counts), [*T_KEYS, "d"], "left")
+    stayed = F.coalesce(F.col("stayed_count"), zero)
+    left = F.coalesce(F.col("left_count"), zero)
+    return out.select(
+        *T_KEYS,
+        "d",
+        "previous_d",
+        F.coalesce(F.col("candidate_count"), zero).alias("candidate_count"),
+        F.coalesce(F.col("entered_count"), zero).alias("entered_count"),
+        stayed.alias("stayed_count"),
+        left.alias("left_count"),
+        F.when(F.col("previous_d").isNotNull(), F.try_divide(stayed.cast("double"), (stayed + left).cast("double")))
+        .alias("retention_rate"),
+    )

@@ -146,6 +146,14 @@ def daily_candidates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return cohorts.daily_candidates(eligible, cohorts.daily_thresholds(eligible), specs)
 
 
+def cohort_turnover(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
+    """Per token and pool day: candidates entering, staying in and leaving the daily pool."""
+    eligible, specs = _pool_eligible(spark, tables_dir, as_of, tokens)
+    thresholds = cohorts.daily_thresholds(eligible)
+    candidates = cohorts.daily_candidates(eligible, thresholds, specs)
+    return cohorts.cohort_turnover(thresholds, candidates)
+
+
 def candidate_tenure(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
     return cohorts.candidate_tenure(daily_candidates(spark, tables_dir, as_of, tokens))
 

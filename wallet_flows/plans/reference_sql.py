@@ -202,6 +202,28 @@ CANDIDATE_TENURE_SQL = with_ctes(
 FROM daily_candidates GROUP BY token_symbol, chain_name, address_key""",
 )
 
+COHORT_TURNOVER_SQL = with_ctes(
+    None,
+    """, days AS (
+  SELECT token_symbol, chain_name, d, lag(d) OVER (PARTITION BY token_symbol ORDER BY d) AS previous_d
+  FROM daily_thresholds
+),
+flags AS (
+  SELECT dy.token_symbol, dy.chain_name, dy.d, dy.previous_d,
+         (SELECT count(*) FROM daily_candidates c WHERE c.token_symbol = dy.token_symbol AND c.d = dy.d) AS now_n,
+         (SELECT count(*) FROM daily_candidates c WHERE c.token_symbol = dy.token_symbol AND c.d = dy.d
+            AND EXISTS (SELECT 1 FROM daily_candidates p WHERE p.token_symbol = c.token_symbol
+                        AND p.address_key = c.address_key AND p.d = dy.previous_d)) AS stayed_n,
+         (SELECT count(*) FROM daily_candidates p WHERE p.token_symbol = dy.token_symbol AND p.d = dy.previous_d)
+           AS before_n
+  FROM days dy
+)
+SELECT token_symbol, chain_name, d, previous_d, now_n AS candidate_count, now_n - stayed_n AS entered_count,
+       stayed_n AS stayed_count, before_n - stayed_n AS left_count,
+       CASE WHEN previous_d IS NOT NULL THEN CAST(stayed_n AS DOUBLE) / nullif(before_n, 0) END AS retention_rate
+FROM flags""",
+)
+
 TOKEN_DAILY_FLOW_SUMMARY_SQL = with_ctes(
     None,
     """SELECT token_symbol, chain_name, d, count(*) AS active_addresses,
@@ -545,6 +567,7 @@ QUERIES = {
     "daily_thresholds": DAILY_THRESHOLDS_SQL,
     "daily_candidates": DAILY_CANDIDATES_SQL,
     "candidate_tenure": CANDIDATE_TENURE_SQL,
+    "cohort_turnover": COHORT_TURNOVER_SQL,
     "daily_prices": DAILY_PRICES_SQL,
     "latest_price": LATEST_PRICE_SQL,
     "price_coverage_check": PRICE_COVERAGE_CHECK_SQL,
