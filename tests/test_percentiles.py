@@ -64,3 +64,25 @@ def test_approx_within_rank_error(spark):
         ranks = [i + 1 for i, x in enumerate(vals) if x == v]
         target = nearest_rank(0.8, n)
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_approx_daily_thresholds_within_stated_rank_error(spark, data_root):
+    import os
+
+    from wallet_flows.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    eligible = jobs.eligible_daily(spark, folder).collect()
+    approx = jobs.approx_daily_thresholds(spark, folder).collect()
+    exact = {(r["token_symbol"], r["d"]): r for r in jobs.daily_thresholds(spark, folder).collect()}
+    groups = {}
+    for r in eligible:
+        groups.setdefault((r["token_symbol"], r["d"]), []).append(r["net_flow_usd_to_date"])
+    assert {(r["token_symbol"], r["d"]) for r in approx} == set(groups)
+    for r in approx:
+        key = (r["token_symbol"], r["d"])
+        vals = sorted(groups[key])
+        n = len(vals)
+        assert r["eligible_address_count"] == n == exact[key]["eligible_address_count"]
+        ranks = [i + 1 for i, v in enumerate(vals) if v == r["p80_net_flow_usd_to_date"]]
+        assert ranks and min(abs(k - nearest_rank(0.8, n)) for k in ranks) <= 0.01 * n + 1

@@ -32,15 +32,6 @@ def running_net_flow(daily: DataFrame) -> DataFrame:
     )
 
 
-RUNNING_COLUMNS = [
-    "position_token_eod",
-    "cumulative_net_flow_usd_eod",
-    "cumulative_buy_token",
-    "cumulative_buy_usd",
-    "running_buy_price_usd",
-]
-
-
 def running_cost_basis(ledger: DataFrame) -> DataFrame:
     """End-of-day position, cumulative flows and running average buy price per ledger row."""
     w = _to_date()

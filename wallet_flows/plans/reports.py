@@ -36,7 +36,7 @@ from wallet_flows.operators.distribution import (
     cohort_totals,
 )
 from wallet_flows.operators.flows import cross_chain_flows, evm_signed_flows, solana_signed_flows
-from wallet_flows.operators.ledger import A_KEYS, T_KEYS, address_positions, daily_ledger, daily_net_flow, snapshot_positions
+from wallet_flows.operators.ledger import T_KEYS, address_positions, daily_ledger, daily_net_flow, snapshot_positions
 from wallet_flows.operators.prices import REPORT_PRICE_SYMBOLS, attach_daily_price, daily_prices, latest_price
 from wallet_flows.operators.running import (
     running_cost_basis,
@@ -286,7 +286,6 @@ def pnl_snapshot_report(
 
 
 __all__ = [
-    "A_KEYS",
     "AUDIT_COLUMNS",
     "CANDIDATE_POOL_COLUMNS",
     "bucketed_cohort",

@@ -28,14 +28,6 @@ def clean_transfers(raw: DataFrame, key_cols: list[str], schema: T.StructType) -
     return latest_delivery(raw, key_cols).select(*[f.name for f in schema.fields])
 
 
-def clean_evm_transfers(raw: DataFrame) -> DataFrame:
-    return clean_transfers(raw, EVM_EVENT_KEY, EVM_TRANSFERS)
-
-
-def clean_solana_transfers(raw: DataFrame) -> DataFrame:
-    return clean_transfers(raw, SOLANA_EVENT_KEY, SOLANA_TRANSFERS)
-
-
 def clean_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct usable quotes with their UTC day, and the rows with a NULL price set aside."""
     usable = raw.filter(F.col("price").isNotNull()).dropDuplicates().withColumn("d", utc_date("minute"))

@@ -73,18 +73,3 @@ def read_checked(spark: SparkSession, path: str, declared: T.StructType) -> Chec
     else:
         frame = local_frame(spark, [], declared)
     return CheckedRead(frame, accepted, rejected)
-
-
-@dataclass
-class Inputs:
-    """The five input tables of one folder, read lazily."""
-
-    evm_transfers: DataFrame
-    solana_transfers: DataFrame
-    prices: DataFrame
-    token_specs: DataFrame
-    pnl_bands: DataFrame
-
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
-        return cls(**{name: read_table(spark, folder, name) for name in SCHEMAS})

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from wallet_flows.functions.local import local_frame
 
 # Configuration tables are collected to the driver; refuse anything larger.
 MAX_CONFIG_ROWS = 10_000
@@ -40,10 +39,6 @@ def to_utc(ts: datetime | str) -> datetime:
     return ts.astimezone(timezone.utc)
 
 
-def utc_day(ts: datetime) -> date:
-    return to_utc(ts).date()
-
-
 @dataclass(frozen=True)
 class TokenSpec:
     token_symbol: str
@@ -148,26 +143,12 @@ def load_token_specs(token_specs: DataFrame, tokens: list[str] | tuple[str, ...]
     return chosen
 
 
-def require_valid(specs: list[TokenSpec]) -> None:
-    bad = [s.token_symbol for s in specs if not s.is_valid]
-    if bad:
-        raise InvalidSpecError(f"invalid token parameters: {bad}")
-
-
 def spec_param(specs: list[TokenSpec], field: str, key: str = "token_symbol") -> Column:
     """Per-row lookup of a token parameter through a literal map keyed by token."""
     pairs = chain.from_iterable((F.lit(s.token_symbol), F.lit(getattr(s, field))) for s in specs)
     return F.create_map(*pairs)[F.col(key)]
 
 
-def specs_frame(spark, specs: list[TokenSpec]) -> DataFrame:
-    """The specs as a tiny local DataFrame (one row per token)."""
-    return local_frame(spark, 
-        [(s.token_symbol, s.chain_name, s.price_symbol) for s in specs],
-        "token_symbol string, chain_name string, price_symbol string",
-    )
-
-
 @dataclass(frozen=True)
 class PnlBand:
     bucket_order: int

@@ -109,25 +109,3 @@ class ProgressLog:
         units = sorted(set(units))
         if units:
             local_frame(self.spark, [(u,) for u in units], "unit date").write.mode("append").parquet(self.path)
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return local_frame(spark, [], schema)
-
-
-def date_range_units(start, end) -> list:
-    from datetime import timedelta
-
-    out, d = [], start
-    while d <= end:
-        out.append(d)
-        d += timedelta(days=1)
-    return out
-
-
-def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
