@@ -205,3 +205,43 @@ def cohort_turnover(thresholds: DataFrame, candidates: DataFrame) -> DataFrame:
         F.when(F.col("previous_d").isNotNull(), F.try_divide(stayed.cast("double"), (stayed + left).cast("double")))
         .alias("retention_rate"),
     )
+
+
+COUNTERPARTY_COLUMNS = [
+    *A_KEYS,
+    "rank_in_address",
+    "counterparty_key",
+    "inflow_token",
+    "inflow_usd",
+    "inflow_transfers",
+    "share_of_buy_usd",
+]
+
+
+def candidate_counterparties(inflows: DataFrame, candidates: DataFrame, n: int = 5) -> DataFrame:
+    """Per cohort candidate, the n senders it received the most USD from inside the window.
+
+    ``inflows`` has one row per transfer: token keys, the receiver's
+    address_key, the sender's counterparty_key (NULL when not decoded) and the
+    amounts. Inflows are summed per (candidate, sender) with a partial
+    aggregate, so a hot wallet sending to many candidates never meets in one
+    task; the ranking keeps n rows per candidate before its shuffle. The share
+    is the inflow USD over the candidate's total buy USD.
+    """
+    per_pair = (
+        inflows.join(candidates.select(*A_KEYS, "buy_usd_sum"), A_KEYS)
+        .groupBy(*A_KEYS, "counterparty_key")
+        .agg(
+            F.sum("amount").alias("inflow_token"),
+            F.sum("amount_usd").alias("inflow_usd"),
+            F.count(F.lit(1)).alias("inflow_transfers"),
+            F.first("buy_usd_sum").alias("_buy_usd"),
+        )
+    )
+    rank = Window.partitionBy(*A_KEYS).orderBy(F.col("inflow_usd").desc_nulls_last(), F.col("counterparty_key").asc_nulls_last())
+    return (
+        per_pair.withColumn("rank_in_address", F.row_number().over(rank).cast("int"))
+        .filter(F.col("rank_in_address") <= n)
+        .withColumn("share_of_buy_usd", F.try_divide(F.col("inflow_usd"), F.col("_buy_usd")))
+        .select(*COUNTERPARTY_COLUMNS)
+    )

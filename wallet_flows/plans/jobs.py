@@ -205,6 +205,26 @@ def cohort_candidates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return cohorts.cohort_candidates(eligible, threshold, specs)
 
 
+def candidate_counterparties(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None, n: int = 5
+) -> DataFrame:
+    """Per cohort candidate, its n largest inflow counterparties by USD inside the window."""
+    from wallet_flows.functions.columns import evm_address_key
+
+    eligible, threshold, specs = _cohort(spark, tables_dir, as_of, tokens)
+    candidates = cohorts.cohort_candidates(eligible, threshold, specs)
+    evm, sol = _transfers(spark, tables_dir)
+    as_of = to_utc(as_of)
+    keys = ["token_symbol", "chain_name"]
+    evm_in = scans.evm_transfer_scan(evm, specs, as_of).filter(F.col("to").isNotNull()).select(
+        *keys, evm_address_key("to").alias("address_key"), evm_address_key("from").alias("counterparty_key"),
+        "amount", "amount_usd")
+    sol_in = scans.solana_transfer_scan(sol, specs, as_of).filter(F.col("to_owner").isNotNull()).select(
+        *keys, F.col("to_owner").alias("address_key"), F.col("from_owner").alias("counterparty_key"),
+        "amount", "amount_usd")
+    return cohorts.candidate_counterparties(evm_in.unionByName(sol_in), candidates, n)
+
+
 def unrealized_pnl(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
     specs = _specs(spark, tables_dir, tokens)
     evm, sol = _transfers(spark, tables_dir)

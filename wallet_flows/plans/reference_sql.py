@@ -224,6 +224,28 @@ SELECT token_symbol, chain_name, d, previous_d, now_n AS candidate_count, now_n
 FROM flags""",
 )
 
+CANDIDATE_COUNTERPARTIES_SQL = with_ctes(
+    None,
+    """, inflows AS (
+  SELECT token_symbol, chain_name, '0x' || lower(hex("to")) AS address_key,
+         CASE WHEN "from" IS NOT NULL THEN '0x' || lower(hex("from")) END AS counterparty_key, amount, amount_usd
+  FROM evm_scan WHERE "to" IS NOT NULL
+  UNION ALL
+  SELECT token_symbol, chain_name, to_owner, from_owner, amount, amount_usd FROM sol_scan WHERE to_owner IS NOT NULL
+),
+pairs AS (
+  SELECT i.token_symbol, i.chain_name, i.address_key, i.counterparty_key, sum(i.amount) AS inflow_token,
+         sum(i.amount_usd) AS inflow_usd, count(*) AS inflow_transfers, max(c.buy_usd_sum) AS buy_usd
+  FROM inflows i JOIN cohort_candidates c USING (token_symbol, address_key)
+  GROUP BY i.token_symbol, i.chain_name, i.address_key, i.counterparty_key
+)
+SELECT token_symbol, chain_name, address_key,
+       CAST(row_number() OVER (PARTITION BY token_symbol, address_key
+            ORDER BY inflow_usd DESC NULLS LAST, counterparty_key ASC NULLS LAST) AS INTEGER) AS rank_in_address,
+       counterparty_key, inflow_token, inflow_usd, inflow_transfers, inflow_usd / nullif(buy_usd, 0) AS share_of_buy_usd
+FROM pairs QUALIFY rank_in_address <= 5""",
+)
+
 TOKEN_DAILY_FLOW_SUMMARY_SQL = with_ctes(
     None,
     """SELECT token_symbol, chain_name, d, count(*) AS active_addresses,
@@ -568,6 +590,7 @@ QUERIES = {
     "daily_candidates": DAILY_CANDIDATES_SQL,
     "candidate_tenure": CANDIDATE_TENURE_SQL,
     "cohort_turnover": COHORT_TURNOVER_SQL,
+    "candidate_counterparties": CANDIDATE_COUNTERPARTIES_SQL,
     "daily_prices": DAILY_PRICES_SQL,
     "latest_price": LATEST_PRICE_SQL,
     "price_coverage_check": PRICE_COVERAGE_CHECK_SQL,
