@@ -25,7 +25,7 @@ from wallet_flows.sources import ingest, scans
 from wallet_flows.sources.schemas import EVM_EVENT_KEY, SOLANA_EVENT_KEY
 from wallet_flows.sources.tables import read_table, table_path
 from wallet_flows.specs import load_pnl_bands, load_token_specs, spec_validation, to_utc
-from wallet_flows.storage import fingerprint, job_dir, path_exists
+from wallet_flows.storage import files_signature, fingerprint, job_dir, path_exists
 from wallet_flows.functions.local import local_frame
 
 # The as-of instant of the standard run; every job takes as_of to report another one.
@@ -332,7 +332,12 @@ def approx_pnl_snapshot_report(spark: SparkSession, tables_dir: str, as_of=DEFAU
 
 
 def _out(spark, job, tables_dir, out_dir, *params):
-    return out_dir or job_dir(spark, job, tables_dir, *params)
+    """The job's output folder: given, or named by the input files and the parameters."""
+    if out_dir:
+        return out_dir
+    inputs = [files_signature(spark, table_path(tables_dir, t)) for t in
+              ("evm_transfers", "solana_transfers", "prices", "token_specs", "pnl_bands")]
+    return job_dir(spark, job, tables_dir, inputs, *params)
 
 
 def evm_transfer_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -78,6 +78,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def files_signature(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of every file under a path (empty when it does not exist).
+
+    Outputs of resumable jobs are named by this, so new or rewritten input
+    files start a fresh output instead of resuming over stale progress.
+    """
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(hpath, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return sorted(out)
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions present in df, leaving the others as they are."""
     (
