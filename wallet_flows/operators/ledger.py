@@ -22,7 +22,7 @@ def daily_ledger(flows: DataFrame, *, exclude_zero: bool = True) -> DataFrame:
     """Per token, address and day: bought, sold and net tokens and USD.
 
     Buys are the positive legs and sales the negative ones (as positive
-    numbers); token and USD signs are judged separately, and a self-transfer is
+    numbers); token and USD signs are tested separately, and a self-transfer is
     both. Net sums ignore NULL legs and are NULL only when all are NULL.
     """
     ft, fu = F.col("flow_token"), F.col("flow_usd")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``jobs.py`` at their default parameters.
+"""SQL statements (DuckDB dialect) of the jobs in ``jobs.py`` at their default parameters.
 
 Each constant is a complete query over views named after the input tables
 (``evm_transfers``, ``solana_transfers``, ``prices``, ``token_specs``,
