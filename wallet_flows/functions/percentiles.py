@@ -137,11 +137,13 @@ def exact_percentiles(
     )
     key_fields = [vals.schema[c] for c in group_cols]
     # One pass settles every group of at most group_limit values: count each
-    # group, join the counts back (a small side, broadcast at run time), and
-    # rank values only within the small groups. Larger groups come back with
-    # their count alone and are narrowed below.
+    # group, join the counts back, and rank values only within the small
+    # groups. The counts hold one row per group (bounded by MAX_TARGETS, as the
+    # summary below is), and are broadcast so that a hot group's values are
+    # never shuffled together by the join. Larger groups come back with their
+    # count alone and are narrowed below.
     counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    small = vals.join(counts.filter(F.col("_n") <= group_limit), list(group_cols))
+    small = vals.join(F.broadcast(counts.filter(F.col("_n") <= group_limit)), list(group_cols))
     ranked = small.withColumn("_rn", F.row_number().over(Window.partitionBy(*group_cols).orderBy(F.col(_X))))
     wanted = None
     picks = []

@@ -223,20 +223,21 @@ def candidate_counterparties(inflows: DataFrame, candidates: DataFrame, n: int =
 
     ``inflows`` has one row per transfer: token keys, the receiver's
     address_key, the sender's counterparty_key (NULL when not decoded) and the
-    amounts. Inflows are summed per (candidate, sender) with a partial
-    aggregate, so a hot wallet sending to many candidates never meets in one
-    task; the ranking keeps n rows per candidate before its shuffle. The share
+    amounts. Inflows are summed per (receiver, sender) with a partial
+    aggregate, so neither a hot sender nor a hot receiver meets in one task;
+    the ranking keeps n rows per candidate before its shuffle. The share
     is the inflow USD over the candidate's total buy USD.
     """
+    # Inflows are summed per (receiver, sender) before the join, so a receiver
+    # with many transfers reaches the join as one row per counterparty.
     per_pair = (
-        inflows.join(candidates.select(*A_KEYS, "buy_usd_sum"), A_KEYS)
-        .groupBy(*A_KEYS, "counterparty_key")
+        inflows.groupBy(*A_KEYS, "counterparty_key")
         .agg(
             F.sum("amount").alias("inflow_token"),
             F.sum("amount_usd").alias("inflow_usd"),
             F.count(F.lit(1)).alias("inflow_transfers"),
-            F.first("buy_usd_sum").alias("_buy_usd"),
         )
+        .join(candidates.select(*A_KEYS, F.col("buy_usd_sum").alias("_buy_usd")), A_KEYS)
     )
     rank = Window.partitionBy(*A_KEYS).orderBy(F.col("inflow_usd").desc_nulls_last(), F.col("counterparty_key").asc_nulls_last())
     return (

@@ -20,13 +20,14 @@ class LedgerMismatchError(RuntimeError):
 def delivery_quality(raw: DataFrame, key_cols: list[str], source: str) -> DataFrame:
     """Per block day: deliveries, distinct events, exact repeats, corrected events, late and unpriced rows.
 
-    The rows are hash-partitioned once by event key; grouping by the whole row
-    and then by key reuse that partitioning, so the table is shuffled once.
+    Identical rows are counted first, with a map-side partial aggregate, so
+    even an event delivered millions of times reaches the shuffle as one row
+    per task; the distinct rows are then grouped by event key and by day.
     """
     late = F.col("ingested_at") > F.col("block_time") + F.expr("INTERVAL 1 HOUR")
     no_usd = F.col("amount_usd").isNull()
     copies = F.col("_copies")
-    by_row = raw.repartition(*key_cols).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    by_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     by_key = by_row.groupBy(*key_cols, "block_date").agg(
         F.count(F.lit(1)).alias("_versions"),
         F.sum(copies).alias("_rows"),
