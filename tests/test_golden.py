@@ -143,3 +143,33 @@ def test_without_transfers(spark, inputs):
     snap = reports.pnl_snapshot_report(none, sol, prices, [SPEC], BANDS, AS_OF).collect()
     assert len(snap) == 5
     assert all(r["address_count"] == 0 and r["as_of_date"] is None and r["address_share"] is None for r in snap)
+
+
+def test_kpi_overview(spark, inputs):
+    evm, sol, prices = inputs
+    (r,) = reports.token_kpi_overview(evm, sol, prices, [SPEC], AS_OF).collect()
+    # Holders A, B, C, D, G, H, I; the p80 of their USD flows is 500, so A, B and G form the cohort.
+    assert (r["as_of_date"], r["token_price_usd"], r["eligible_holder_count"], r["p80_net_flow_usd"]) == (
+        date(2024, 1, 7), 2.5, 7, 500.0)
+    assert (r["candidate_count"], r["above_floor_count"], r["win_rate_pct_100"]) == (3, 6, 66)
+    assert (r["total_position_cost_usd"], r["total_position_value_usd"], r["total_unrealized_pnl_usd"]) == (
+        1500.0, 1437.5, -62.5)
+    assert r["unrealized_pnl_pct_100"] == pytest.approx(-62.5 * 100 / 1500)
+    assert r["avg_hold_days"] == pytest.approx(16 / 3)
+    assert (r["pool_last_day"], r["pool_eligible_count"], r["pool_candidate_count"],
+            r["pool_p80_net_flow_usd_to_date"]) == (date(2024, 1, 5), 1, 0, 50.0)
+
+
+def test_kpi_overview_without_prices_or_transfers(spark, inputs):
+    evm, sol, prices = inputs
+    (r,) = reports.token_kpi_overview(evm, sol, prices.limit(0), [SPEC], AS_OF).collect()
+    assert (r["candidate_count"], r["total_position_cost_usd"], r["win_rate_pct_100"]) == (3, 1500.0, 0)
+    assert r["token_price_usd"] is None and r["total_position_value_usd"] is None
+    assert r["total_unrealized_pnl_usd"] is None and r["unrealized_pnl_pct_100"] is None
+    (e,) = reports.token_kpi_overview(evm.limit(0), sol, prices, [SPEC], AS_OF).collect()
+    assert (e["token_symbol"], e["eligible_holder_count"], e["candidate_count"], e["above_floor_count"]) == (
+        "TKN", 0, 0, 0)
+    assert (e["total_position_cost_usd"], e["total_position_value_usd"], e["total_unrealized_pnl_usd"]) == (
+        0.0, 0.0, 0.0)
+    assert e["as_of_date"] is None and e["pool_last_day"] is None and e["win_rate_pct_100"] is None
+    assert e["unrealized_pnl_pct_100"] is None and e["token_price_usd"] == 2.5

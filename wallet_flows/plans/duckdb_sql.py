@@ -423,6 +423,45 @@ PNL_SNAPSHOT_REPORT_SQL = _pnl_snapshot(("FET",))
 CROSS_CHAIN_PNL_SNAPSHOT_REPORT_SQL = _pnl_snapshot(None)
 
 
+TOKEN_KPI_OVERVIEW_SQL = with_ctes(
+    None,
+    f""", {_ABOVE_FLOOR}, {_BUCKETED},
+cohort AS (
+  SELECT token_symbol, count(*) AS candidate_count, sum(position_cost_usd_est) AS cost,
+         sum(position_value_usd) AS value, sum(unrealized_pnl_usd) AS pnl,
+         count(*) FILTER (WHERE unrealized_pnl_pct_100 >= 0) AS wins, avg(hold_days_est) AS avg_hold_days
+  FROM bucketed GROUP BY token_symbol
+),
+floor_counts AS (SELECT token_symbol, count(*) AS n FROM above_floor GROUP BY token_symbol),
+last_day AS (SELECT token_symbol, max(d) AS as_of_date FROM ledger_all GROUP BY token_symbol),
+pool_last AS (
+  SELECT t.token_symbol, t.d, t.eligible_address_count, t.p80_net_flow_usd_to_date,
+         (SELECT count(*) FROM daily_candidates c WHERE c.token_symbol = t.token_symbol AND c.d = t.d) AS candidates
+  FROM daily_thresholds t
+  QUALIFY row_number() OVER (PARTITION BY t.token_symbol ORDER BY t.d DESC) = 1
+)
+SELECT s.token_symbol, s.chain_name, l.as_of_date, lp.token_price_usd,
+       coalesce(ct.eligible_holder_count, 0) AS eligible_holder_count, ct.p80_net_flow_usd,
+       coalesce(c.candidate_count, 0) AS candidate_count, coalesce(f.n, 0) AS above_floor_count,
+       CASE WHEN c.candidate_count IS NULL THEN 0.0 ELSE c.cost END AS total_position_cost_usd,
+       CASE WHEN c.candidate_count IS NULL THEN 0.0 ELSE c.value END AS total_position_value_usd,
+       CASE WHEN c.candidate_count IS NULL THEN 0.0 ELSE c.pnl END AS total_unrealized_pnl_usd,
+       (100 * c.pnl) / nullif(c.cost, 0) AS unrealized_pnl_pct_100,
+       CAST((100 * c.wins) // c.candidate_count AS BIGINT) AS win_rate_pct_100,
+       c.avg_hold_days,
+       p.d AS pool_last_day, p.eligible_address_count AS pool_eligible_count, p.candidates AS pool_candidate_count,
+       p.p80_net_flow_usd_to_date AS pool_p80_net_flow_usd_to_date
+FROM specs s
+LEFT JOIN last_day l USING (token_symbol)
+LEFT JOIN latest_price lp USING (token_symbol)
+LEFT JOIN cohort_threshold ct USING (token_symbol)
+LEFT JOIN cohort c USING (token_symbol)
+LEFT JOIN floor_counts f USING (token_symbol)
+LEFT JOIN pool_last p USING (token_symbol)
+ORDER BY s.token_symbol""",
+)
+
+
 def _candidate_pool(tokens):
     return with_ctes(
         tokens,
@@ -618,4 +657,5 @@ QUERIES = {
     "price_ingest": PRICE_INGEST_SQL,
     "ingest_quality_report": INGEST_QUALITY_REPORT_SQL,
     "ledger_reconciliation": LEDGER_RECONCILIATION_SQL,
+    "token_kpi_overview": TOKEN_KPI_OVERVIEW_SQL,
 }

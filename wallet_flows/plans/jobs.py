@@ -328,6 +328,13 @@ def approx_pnl_snapshot_report(spark: SparkSession, tables_dir: str, as_of=DEFAU
     return pnl_snapshot_report(spark, tables_dir, as_of, approx=True)
 
 
+def token_kpi_overview(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
+    """Per token, the headline numbers: cohort size, cost, value, PnL and win rate, and the last pool day."""
+    specs = _specs(spark, tables_dir, tokens)
+    evm, sol = _transfers(spark, tables_dir)
+    return reports.token_kpi_overview(evm, sol, read_table(spark, tables_dir, "prices"), specs, to_utc(as_of))
+
+
 # Ingest and checks --------------------------------------------------------------------------------------------
 
 

@@ -25,6 +25,7 @@ from wallet_flows.operators.cohorts import (
     cohort_threshold,
     daily_candidates,
     daily_thresholds,
+    eligible_above_floor,
     eligible_daily,
     eligible_holders,
     tier_thresholds,
@@ -35,8 +36,15 @@ from wallet_flows.operators.distribution import (
     bucket_stats,
     cohort_totals,
 )
-from wallet_flows.operators.flows import cross_chain_flows, evm_signed_flows, solana_signed_flows
-from wallet_flows.operators.ledger import T_KEYS, address_positions, daily_ledger, daily_net_flow, snapshot_positions
+from wallet_flows.operators.flows import cross_chain_flows, evm_signed_flows, exclude_zero_address, solana_signed_flows
+from wallet_flows.operators.ledger import (
+    T_KEYS,
+    address_positions,
+    daily_ledger,
+    daily_net_flow,
+    snapshot_positions,
+    token_last_day,
+)
 from wallet_flows.operators.prices import REPORT_PRICE_SYMBOLS, attach_daily_price, daily_prices, latest_price
 from wallet_flows.operators.running import (
     running_cost_basis,
@@ -285,6 +293,122 @@ def pnl_snapshot_report(
     )
 
 
+# KPI overview ----------------------------------------------------------------------------------------------------
+
+KPI_OVERVIEW_COLUMNS = [
+    "token_symbol",
+    "chain_name",
+    "as_of_date",
+    "token_price_usd",
+    "eligible_holder_count",
+    "p80_net_flow_usd",
+    "candidate_count",
+    "above_floor_count",
+    "total_position_cost_usd",
+    "total_position_value_usd",
+    "total_unrealized_pnl_usd",
+    "unrealized_pnl_pct_100",
+    "win_rate_pct_100",
+    "avg_hold_days",
+    "pool_last_day",
+    "pool_eligible_count",
+    "pool_candidate_count",
+    "pool_p80_net_flow_usd_to_date",
+]
+
+
+def token_kpi_overview(
+    evm: DataFrame | None,
+    solana: DataFrame | None,
+    prices: DataFrame,
+    specs: list[TokenSpec],
+    as_of: datetime,
+    *,
+    shared=None,
+) -> DataFrame:
+    """One row per token with the dashboard's headline numbers.
+
+    The cohort figures are those of the PnL snapshot (the same candidates,
+    valued at the latest price, dated at the token's last day with any leg);
+    ``above_floor_count`` is the size of the audit population; the pool
+    figures are those of the candidate pool on the token's last pool day.
+    The day ledger is written once and feeds all three; every per-token
+    frame joined at the end holds one row per spec.
+    """
+    spark = prices.sparkSession
+    with_zero = materialize(ledger_of(evm, solana, specs, as_of, exclude_zero=False, shared=shared))
+    ledger = exclude_zero_address(with_zero)
+
+    # Snapshot positions and activity share active days and sums, so both
+    # populations are filters of one written frame.
+    positions = materialize(snapshot_positions(with_zero))
+    holders = eligible_holders(positions, specs)
+    threshold = cohort_threshold(holders)
+    quote = latest_price(prices, specs, as_of)
+    valued = unrealized_pnl(cohort_candidates(holders, threshold, specs), quote)
+    cohort_kpis = valued.groupBy(*T_KEYS).agg(
+        F.count(F.lit(1)).alias("candidate_count"),
+        F.sum("position_cost_usd_est").alias("_cost"),
+        F.sum("position_value_usd").alias("_value"),
+        F.sum("unrealized_pnl_usd").alias("_pnl"),
+        F.count_if(F.col("unrealized_pnl_pct_100") >= 0).alias("_wins"),
+        F.avg("hold_days_est").alias("avg_hold_days"),
+    )
+    above_floor = eligible_above_floor(positions, specs).groupBy(*T_KEYS).agg(
+        F.count(F.lit(1)).alias("above_floor_count")
+    )
+
+    eligible = materialize(eligible_daily(running_net_flow(daily_net_flow(ledger)), specs))
+    thresholds = daily_thresholds(eligible)
+    pool = candidate_daily_rollup(thresholds, daily_candidates(eligible, thresholds, specs))
+    last_pool = pool.groupBy(*T_KEYS).agg(
+        F.max_by(
+            F.struct(
+                F.col("d").alias("pool_last_day"),
+                F.col("eligible_address_count").alias("pool_eligible_count"),
+                F.col("candidate_count_daily").alias("pool_candidate_count"),
+                F.col("p80_net_flow_usd_to_date").alias("pool_p80_net_flow_usd_to_date"),
+            ),
+            "d",
+        ).alias("_pool")
+    )
+
+    tokens = local_frame(spark, [(s.token_symbol, s.chain_name) for s in specs], "token_symbol string, chain_name string")
+    price = quote.select("token_symbol", "token_price_usd")
+    out = tokens
+    # Each side holds at most one row per token.
+    for side in (token_last_day(with_zero), threshold, cohort_kpis, above_floor, last_pool):
+        out = out.join(F.broadcast(side), T_KEYS, "left")
+    out = out.join(F.broadcast(price), "token_symbol", "left")
+
+    zero_long = F.lit(0).cast("long")
+    count = F.coalesce(F.col("candidate_count"), zero_long)
+    none_yet = count == 0
+
+    def total(c):
+        return F.when(none_yet, F.lit(0.0)).otherwise(F.col(c))
+
+    return out.select(
+        *T_KEYS,
+        F.col("token_as_of_date").alias("as_of_date"),
+        "token_price_usd",
+        F.coalesce(F.col("eligible_holder_count"), zero_long).alias("eligible_holder_count"),
+        "p80_net_flow_usd",
+        count.alias("candidate_count"),
+        F.coalesce(F.col("above_floor_count"), zero_long).alias("above_floor_count"),
+        total("_cost").alias("total_position_cost_usd"),
+        total("_value").alias("total_position_value_usd"),
+        total("_pnl").alias("total_unrealized_pnl_usd"),
+        safe_div(F.lit(100.0) * total("_pnl"), total("_cost")).alias("unrealized_pnl_pct_100"),
+        F.when(~none_yet, F.expr("(100 * _wins) div candidate_count")).cast("long").alias("win_rate_pct_100"),
+        "avg_hold_days",
+        "_pool.pool_last_day",
+        "_pool.pool_eligible_count",
+        "_pool.pool_candidate_count",
+        "_pool.pool_p80_net_flow_usd_to_date",
+    ).orderBy("token_symbol")
+
+
 __all__ = [
     "AUDIT_COLUMNS",
     "CANDIDATE_POOL_COLUMNS",
@@ -297,5 +421,6 @@ __all__ = [
     "pnl_snapshot_report",
     "pool_eligible",
     "signed_legs",
+    "token_kpi_overview",
     "valued_cohort",
 ]
