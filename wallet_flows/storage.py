@@ -78,23 +78,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def files_signature(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Name, size and modification time of every file under a path (empty when it does not exist).
+def files_signature(spark: SparkSession, path: str) -> tuple[int, int, str]:
+    """File count, total bytes and a digest of every file's name, size and modification time under a path.
 
     Outputs of resumable jobs are named by this, so new or rewritten input
-    files start a fresh output instead of resuming over stale progress.
+    files start a fresh output instead of resuming over stale progress. The
+    per-file digests are combined by addition, so the result does not depend
+    on listing order and the driver holds no list of files, however many
+    there are. A path that does not exist gives (0, 0, "0").
     """
     if not path_exists(spark, path):
-        return []
+        return 0, 0, "0"
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     it = fs.listFiles(hpath, True)
-    out = []
+    count = total = combined = 0
     while it.hasNext():
         st = it.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return sorted(out)
+        entry = f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}".encode()
+        combined = (combined + int.from_bytes(hashlib.sha1(entry).digest()[:8], "big")) % (1 << 64)
+        count += 1
+        total += st.getLen()
+    return count, total, f"{combined:016x}"
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
