@@ -173,3 +173,16 @@ def test_kpi_overview_without_prices_or_transfers(spark, inputs):
         0.0, 0.0, 0.0)
     assert e["as_of_date"] is None and e["pool_last_day"] is None and e["win_rate_pct_100"] is None
     assert e["unrealized_pnl_pct_100"] is None and e["token_price_usd"] == 2.5
+
+
+def test_cohort_flow_trend(spark, inputs):
+    evm, sol, _ = inputs
+    rows = reports.cohort_flow_trend(evm, sol, [SPEC], AS_OF).collect()
+    got = [(r["d"], r["active_candidates"], r["buy_token"], r["sell_token"], r["net_token"], r["buy_usd"],
+            r["sell_usd"], r["net_usd"], r["cohort_position_token_eod"], r["cohort_net_flow_usd_to_date"]) for r in rows]
+    # The cohort is A, B and G; A's transfer one second before the cutoff is outside the window.
+    assert got == [
+        (date(2024, 1, 1), 1, 100.0, 0.0, 100.0, 100.0, 0.0, 100.0, 100.0, 100.0),
+        (date(2024, 1, 2), 3, 400.0, 0.0, 400.0, 1250.0, 0.0, 1250.0, 500.0, 1350.0),
+        (date(2024, 1, 3), 3, 125.0, 50.0, 75.0, 250.0, 100.0, 150.0, 575.0, 1500.0),
+    ]

@@ -246,3 +246,45 @@ def candidate_counterparties(inflows: DataFrame, candidates: DataFrame, n: int =
         .withColumn("share_of_buy_usd", F.try_divide(F.col("inflow_usd"), F.col("_buy_usd")))
         .select(*COUNTERPARTY_COLUMNS)
     )
+
+
+COHORT_FLOW_COLUMNS = [
+    *T_KEYS,
+    "d",
+    "active_candidates",
+    "buy_token",
+    "sell_token",
+    "net_token",
+    "buy_usd",
+    "sell_usd",
+    "net_usd",
+    "cohort_position_token_eod",
+    "cohort_net_flow_usd_to_date",
+]
+
+
+def cohort_daily_flows(ledger: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per token and day on which a cohort member was active: the cohort's summed flows and running totals.
+
+    The ledger is narrowed to the candidates' addresses by a semi join (the
+    cohort grows with the data, so adaptive execution picks the strategy),
+    summed per token and day with a partial aggregate, and accumulated over a
+    window that holds at most one row per day of the token's window. Days
+    without any cohort activity have no row; the running totals carry over them.
+    """
+    members = candidates.select(*A_KEYS)
+    daily = ledger.join(members, A_KEYS, "left_semi").groupBy(*T_KEYS, "d").agg(
+        F.count(F.lit(1)).alias("active_candidates"),
+        F.sum("buy_token_day").alias("buy_token"),
+        F.sum("sell_token_day").alias("sell_token"),
+        F.sum("net_token_day").alias("net_token"),
+        F.sum("buy_usd_day").alias("buy_usd"),
+        F.sum("sell_usd_day").alias("sell_usd"),
+        F.sum("net_usd_day").alias("net_usd"),
+    )
+    to_date = Window.partitionBy(*T_KEYS).orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        daily.withColumn("cohort_position_token_eod", F.sum("net_token").over(to_date))
+        .withColumn("cohort_net_flow_usd_to_date", F.sum("net_usd").over(to_date))
+        .select(*COHORT_FLOW_COLUMNS)
+    )

@@ -423,6 +423,23 @@ PNL_SNAPSHOT_REPORT_SQL = _pnl_snapshot(("FET",))
 CROSS_CHAIN_PNL_SNAPSHOT_REPORT_SQL = _pnl_snapshot(None)
 
 
+COHORT_FLOW_TREND_SQL = with_ctes(
+    None,
+    """SELECT token_symbol, chain_name, d, active_candidates, buy_token, sell_token, net_token, buy_usd, sell_usd, net_usd,
+       sum(net_token) OVER w AS cohort_position_token_eod, sum(net_usd) OVER w AS cohort_net_flow_usd_to_date
+FROM (
+  SELECT l.token_symbol, l.chain_name, l.d, count(*) AS active_candidates,
+         sum(l.buy_token_day) AS buy_token, sum(l.sell_token_day) AS sell_token, sum(l.net_token_day) AS net_token,
+         sum(l.buy_usd_day) AS buy_usd, sum(l.sell_usd_day) AS sell_usd, sum(l.net_usd_day) AS net_usd
+  FROM ledger l
+  WHERE EXISTS (SELECT 1 FROM cohort_candidates c WHERE c.token_symbol = l.token_symbol AND c.address_key = l.address_key)
+  GROUP BY l.token_symbol, l.chain_name, l.d
+)
+WINDOW w AS (PARTITION BY token_symbol ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+ORDER BY token_symbol, d""",
+)
+
+
 TOKEN_KPI_OVERVIEW_SQL = with_ctes(
     None,
     f""", {_ABOVE_FLOOR}, {_BUCKETED},
@@ -658,4 +675,5 @@ QUERIES = {
     "ingest_quality_report": INGEST_QUALITY_REPORT_SQL,
     "ledger_reconciliation": LEDGER_RECONCILIATION_SQL,
     "token_kpi_overview": TOKEN_KPI_OVERVIEW_SQL,
+    "cohort_flow_trend": COHORT_FLOW_TREND_SQL,
 }

@@ -205,6 +205,13 @@ def cohort_candidates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return cohorts.cohort_candidates(eligible, threshold, specs)
 
 
+def cohort_flow_trend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
+    """Per token and day, what the accumulator cohort bought, sold and held to date."""
+    specs = _specs(spark, tables_dir, tokens)
+    evm, sol = _transfers(spark, tables_dir)
+    return reports.cohort_flow_trend(evm, sol, specs, to_utc(as_of))
+
+
 def candidate_counterparties(
     spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None, n: int = 5
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from wallet_flows.functions.columns import safe_div
 from wallet_flows.operators.cohorts import (
     candidate_daily_rollup,
+    cohort_daily_flows,
     cohort_candidates,
     cohort_threshold,
     daily_candidates,
@@ -409,12 +410,28 @@ def token_kpi_overview(
     ).orderBy("token_symbol")
 
 
+# Cohort flow trend -----------------------------------------------------------------------------------------------
+
+
+def cohort_flow_trend(evm, solana, specs, as_of, *, shared=None) -> DataFrame:
+    """Per token and day, the cost-basis cohort's flows and its running position over the window.
+
+    The day ledger is written once: it feeds both the positions that select
+    the cohort and the daily sums of the cohort's members.
+    """
+    the_ledger = materialize(ledger_of(evm, solana, specs, as_of, shared=shared))
+    eligible = materialize(eligible_holders(address_positions(the_ledger), specs))
+    candidates = cohort_candidates(eligible, cohort_threshold(eligible), specs)
+    return cohort_daily_flows(the_ledger, candidates).orderBy("token_symbol", "d")
+
+
 __all__ = [
     "AUDIT_COLUMNS",
     "CANDIDATE_POOL_COLUMNS",
     "bucketed_cohort",
     "candidate_pool_report",
     "cohort",
+    "cohort_flow_trend",
     "cost_basis_audit_report",
     "cost_basis_report",
     "ledger_of",
