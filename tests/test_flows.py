@@ -89,3 +89,15 @@ def test_legs_of_both_endpoints_cancel(spark):
 def test_empty_solana_side(spark):
     evm = evm_rows(spark, [("2024-01-05 00:00:00", addr(1), addr(2), 1.0, 1.0)])
     assert reports.ledger_of(evm, empty_solana(spark), [EVM, SOL], AS_OF).count() == 2
+
+
+def test_latest_delivery_with_a_hot_group_of_copies(spark):
+    # One made-up event delivered 2000 times at 01:00 and corrected once at 02:00, next to a second event.
+    first = [("2024-01-05 00:00:00", addr(1), addr(2), 5.0, 10.0, "2024-01-05 01:00:00")] * 2000
+    fixed = [("2024-01-05 00:00:00", addr(1), addr(2), 5.0, 12.5, "2024-01-05 02:00:00")]
+    other = [("2024-01-05 00:30:00", addr(3), addr(2), 1.0, 2.0, "2024-01-05 00:30:00")]
+    rows = evm_rows(spark, first + fixed + other)
+    hot = F.col("block_time") == F.lit("2024-01-05 00:00:00").cast("timestamp")
+    rows = rows.withColumn("tx_hash", F.when(hot, F.lit(b"\x01" * 32)).otherwise(F.col("tx_hash")))
+    scan = evm_transfer_scan(rows.repartition(8), [EVM], AS_OF).collect()
+    assert sorted((r["amount"], r["amount_usd"]) for r in scan) == [(1.0, 2.0), (5.0, 12.5)]

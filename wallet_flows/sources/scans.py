@@ -17,7 +17,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,10 +58,18 @@ SOLANA_SCAN = T.StructType(
 
 
 def latest_delivery(df: DataFrame, key_cols: list[str], order_col: str = "ingested_at") -> DataFrame:
-    """Keep one row per key: the one delivered last (copies at the same time are identical)."""
-    w = Window.partitionBy(*key_cols).orderBy(F.col(order_col).desc())
-    return df.withColumn("_delivery_rank", F.row_number().over(w)).filter(F.col("_delivery_rank") == 1).drop(
-        "_delivery_rank"
+    """Keep one row per key: the one delivered last.
+
+    The row is the maximum of a struct led by the delivery time, taken per
+    key. That maximum is a partial aggregate: each task keeps one row per key
+    before the shuffle, so an event delivered millions of times never meets in
+    one task. Copies delivered at the same time are identical; if they were
+    not, the struct order would still pick the same row on every run.
+    """
+    payload = [c for c in df.columns if c not in key_cols]
+    last = F.max(F.struct(F.col(order_col).alias("_delivered"), *[F.col(c) for c in payload])).alias("_last")
+    return df.groupBy(*key_cols).agg(last).select(
+        *[F.col(c) if c in key_cols else F.col("_last").getField(c).alias(c) for c in df.columns]
     )
 
 
@@ -137,7 +145,9 @@ def evm_transfer_scan(
     rows = transfers.filter(pushed).select(
         *EVM_EVENT_KEY, "contract_address", "block_time", "from", "to", "amount", "amount_usd", "ingested_at"
     )
-    tagged = _tag(rows, _spec_windows(spark, evm, as_of, with_lookback, "binary"), "contract_address")
+    tagged = _tag(rows, _spec_windows(spark, evm, as_of, with_lookback, "binary"), "contract_address").select(
+        "token_symbol", "chain_name", *EVM_EVENT_KEY, "block_time", "from", "to", "amount", "amount_usd", "ingested_at"
+    )
     if dedupe:
         tagged = latest_delivery(tagged, ["token_symbol", *EVM_EVENT_KEY])
     return tagged.select(
@@ -187,7 +197,10 @@ def solana_transfer_scan(
         "amount_usd",
         "ingested_at",
     )
-    tagged = _tag(rows, _spec_windows(spark, sol, as_of, with_lookback, "string"), "token_mint_address")
+    tagged = _tag(rows, _spec_windows(spark, sol, as_of, with_lookback, "string"), "token_mint_address").select(
+        "token_symbol", "chain_name", *SOLANA_EVENT_KEY, "block_time", "from_owner", "to_owner", "amount", "amount_usd",
+        "ingested_at",
+    )
     if dedupe:
         tagged = latest_delivery(tagged, ["token_symbol", *SOLANA_EVENT_KEY])
     return tagged.select(
