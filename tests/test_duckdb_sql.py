@@ -12,7 +12,7 @@ ODD_CHECKED = [
     "daily_ledger", "address_positions", "snapshot_positions", "running_net_flow", "daily_thresholds",
     "cohort_threshold", "latest_price", "candidate_pool_report", "cost_basis_report", "cost_basis_audit_report",
     "pnl_snapshot_report", "cross_chain_pnl_snapshot_report", "ingest_quality_report", "token_spec_validation",
-    "token_kpi_overview", "cohort_flow_trend",
+    "token_kpi_overview", "cohort_flow_trend", "candidate_counterparties",
 ]
 
 

@@ -224,30 +224,27 @@ def candidate_counterparties(inflows: DataFrame, candidates: DataFrame, n: int =
     ``inflows`` has one row per transfer: token keys, the receiver's
     address_key, the sender's counterparty_key (NULL when not decoded) and the
     amounts. Inflows are summed per (receiver, sender) with a partial
-    aggregate, so neither a hot sender nor a hot receiver meets in one task;
-    the ranking keeps n rows per candidate before its shuffle. The share
-    is the inflow USD over the candidate's total buy USD.
+    aggregate, then ranked per receiver before they meet the candidates: the
+    ranking keeps n rows per receiver in each task before its shuffle, so a
+    receiver with millions of counterparties (an exchange wallet) never has
+    them all in one task, and the join sees at most n rows per receiver. The
+    share is the inflow USD over the candidate's total buy USD.
     """
-    # Inflows are summed per (receiver, sender) before the join, so a receiver
-    # with many transfers reaches the join as one row per counterparty.
-    per_pair = (
-        inflows.groupBy(*A_KEYS, "counterparty_key")
-        .agg(
-            F.sum("amount").alias("inflow_token"),
-            F.sum("amount_usd").alias("inflow_usd"),
-            F.count(F.lit(1)).alias("inflow_transfers"),
-        )
-        .join(candidates.select(*A_KEYS, F.col("buy_usd_sum").alias("_buy_usd")), A_KEYS)
+    per_pair = inflows.groupBy(*A_KEYS, "counterparty_key").agg(
+        F.sum("amount").alias("inflow_token"),
+        F.sum("amount_usd").alias("inflow_usd"),
+        F.count(F.lit(1)).alias("inflow_transfers"),
     )
     rank = Window.partitionBy(*A_KEYS).orderBy(F.col("inflow_usd").desc_nulls_last(), F.col("counterparty_key").asc_nulls_last())
+    top = per_pair.withColumn("rank_in_address", F.row_number().over(rank).cast("int")).filter(
+        F.col("rank_in_address") <= n
+    )
     return (
-        per_pair.withColumn("rank_in_address", F.row_number().over(rank).cast("int"))
-        .filter(F.col("rank_in_address") <= n)
+        top.join(candidates.select(*A_KEYS, F.col("buy_usd_sum").alias("_buy_usd")), A_KEYS)
         .withColumn("share_of_buy_usd", F.try_divide(F.col("inflow_usd"), F.col("_buy_usd")))
         .select(*COUNTERPARTY_COLUMNS)
     )
 
-
 COHORT_FLOW_COLUMNS = [
     *T_KEYS,
     "d",
