@@ -101,3 +101,32 @@ def test_latest_delivery_with_a_hot_group_of_copies(spark):
     rows = rows.withColumn("tx_hash", F.when(hot, F.lit(b"\x01" * 32)).otherwise(F.col("tx_hash")))
     scan = evm_transfer_scan(rows.repartition(8), [EVM], AS_OF).collect()
     assert sorted((r["amount"], r["amount_usd"]) for r in scan) == [(1.0, 2.0), (5.0, 12.5)]
+
+
+def test_counterparties_of_a_hot_receiver_match_brute_force(spark):
+    from wallet_flows.operators.cohorts import candidate_counterparties
+
+    # Made-up inflows: receiver "r1" hears from 300 senders (USD ties every 7th sender, one NULL sender),
+    # "r2" is not a candidate.
+    rows = []
+    for i in range(300):
+        sender = None if i == 299 else f"s{i:03d}"
+        for k in range(1 + i % 3):
+            rows.append(("TKN", "ethereum", "r1", sender, 1.0, float(i % 7) * 10.0))
+    rows += [("TKN", "ethereum", "r2", "s000", 5.0, 500.0)]
+    inflows = spark.createDataFrame(
+        rows, "token_symbol string, chain_name string, address_key string, counterparty_key string, "
+              "amount double, amount_usd double").repartition(8)
+    candidates = spark.createDataFrame([("TKN", "ethereum", "r1", 1000.0)],
+                                       "token_symbol string, chain_name string, address_key string, buy_usd_sum double")
+    got = [(r["rank_in_address"], r["counterparty_key"], r["inflow_usd"], r["inflow_transfers"], r["share_of_buy_usd"])
+           for r in candidate_counterparties(inflows, candidates, 5).orderBy("rank_in_address").collect()]
+
+    sums = {}
+    for _, _, rcv, snd, amount, usd in rows:
+        if rcv == "r1":
+            tok, u, n = sums.get(snd, (0.0, 0.0, 0))
+            sums[snd] = (tok + amount, u + usd, n + 1)
+    ordered = sorted(sums.items(), key=lambda kv: (-kv[1][1], kv[0] is None, kv[0] or ""))
+    expected = [(i + 1, snd, u, n, u / 1000.0) for i, (snd, (_, u, n)) in enumerate(ordered[:5])]
+    assert got == expected
