@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import diff_rows
@@ -130,3 +131,26 @@ def test_counterparties_of_a_hot_receiver_match_brute_force(spark):
     ordered = sorted(sums.items(), key=lambda kv: (-kv[1][1], kv[0] is None, kv[0] or ""))
     expected = [(i + 1, snd, u, n, u / 1000.0) for i, (snd, (_, u, n)) in enumerate(ordered[:5])]
     assert got == expected
+
+
+def test_kpi_overview_agrees_with_the_pnl_snapshot(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    kpis = {r["token_symbol"]: r for r in jobs.token_kpi_overview(spark, folder).collect()}
+    bands = jobs.cross_chain_pnl_snapshot_report(spark, folder).collect()
+    pool = jobs.candidate_pool_all_tokens(spark, folder).collect()
+    assert set(kpis) == {r["token_symbol"] for r in bands}
+    for token, k in kpis.items():
+        rows = [r for r in bands if r["token_symbol"] == token]
+        assert k["candidate_count"] == sum(r["address_count"] for r in rows)
+        assert k["total_position_cost_usd"] == pytest.approx(sum(r["total_position_cost_usd"] for r in rows))
+        assert k["win_rate_pct_100"] == rows[0]["group_win_rate_pct_100"]
+        assert k["as_of_date"] == rows[0]["as_of_date"] or k["candidate_count"] == 0
+        if rows[0]["group_total_unrealized_pnl_usd"] is not None:
+            assert k["total_unrealized_pnl_usd"] == pytest.approx(rows[0]["group_total_unrealized_pnl_usd"])
+        days = [r for r in pool if r["token_symbol"] == token]
+        if days:
+            last = max(days, key=lambda r: r["d"])
+            assert (k["pool_last_day"], k["pool_eligible_count"], k["pool_candidate_count"]) == (
+                last["d"], last["eligible_address_count"], last["candidate_count_daily"])
+        else:
+            assert k["pool_last_day"] is None
