@@ -147,3 +147,22 @@ def test_reconciliation_fails_on_a_broken_ledger(spark, data_root):
         quality.require_reconciled(rows)
     ok = jobs.ledger_reconciliation(spark, os.path.join(data_root, "sf0.001")).collect()
     assert all(r["ledger_rows_buy_sell_mismatch"] == 0 for r in ok)
+
+
+def test_files_signature_follows_the_files(spark):
+    from wallet_flows.storage import files_signature
+
+    root = fresh_dir()
+    table = os.path.join(root, "t")
+    assert files_signature(spark, table) == (0, 0, "0")
+    os.makedirs(os.path.join(table, "a"))
+    for name, text in [("a/one.txt", "x" * 10), ("two.txt", "y" * 5)]:
+        with open(os.path.join(table, name), "w") as f:
+            f.write(text)
+    first = files_signature(spark, table)
+    assert first[:2] == (2, 15)
+    assert files_signature(spark, table) == first
+    with open(os.path.join(table, "two.txt"), "w") as f:
+        f.write("z" * 6)
+    second = files_signature(spark, table)
+    assert second[:2] == (2, 16) and second[2] != first[2]
