@@ -154,3 +154,31 @@ def test_kpi_overview_agrees_with_the_pnl_snapshot(spark, data_root):
                 last["d"], last["eligible_address_count"], last["candidate_count_daily"])
         else:
             assert k["pool_last_day"] is None
+
+
+def _physical_plan(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_hot_keys_are_cut_before_their_shuffle(spark):
+    from wallet_flows.operators.cohorts import candidate_counterparties
+
+    rows = evm_rows(spark, [("2024-01-05 00:00:00", addr(1), addr(2), 1.0, 1.0)])
+    dedupe = _physical_plan(evm_transfer_scan(rows, [EVM], AS_OF))
+    # Copies of one event collapse in a partial aggregate on each side of the shuffle; no window sorts them all.
+    assert "Window" not in dedupe and dedupe.count("Aggregate") >= 2
+    inflows = spark.createDataFrame(
+        [("TKN", "ethereum", "r1", "s1", 1.0, 1.0)],
+        "token_symbol string, chain_name string, address_key string, counterparty_key string, amount double, "
+        "amount_usd double")
+    candidates = spark.createDataFrame([("TKN", "ethereum", "r1", 1.0)],
+                                       "token_symbol string, chain_name string, address_key string, buy_usd_sum double")
+    ranked = _physical_plan(candidate_counterparties(inflows, candidates, 5))
+    # One per-task limit before the shuffle by receiver and one after it.
+    assert ranked.count("WindowGroupLimit") == 2
