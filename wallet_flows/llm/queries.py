@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallet_flows.llm import mixing, packing, quality, secrets, token_records
+from wallet_flows.llm import jaccard, mixing, packing, quality, secrets, token_records
 from wallet_flows.storage import ensure_checkpoint_dir
 
 
@@ -69,3 +69,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_records.with_corpus_start(records, spark.read.parquet(f"{path}/index")).select(
         "doc_id", "start", "n_tokens", "ids_crc32", "shard", "offset", "size"
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.9 or more between their sets of three-word shingles."""
+    return jaccard.similar_groups(_documents(spark, folder), words=3, min_percent=90)
