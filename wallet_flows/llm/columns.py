@@ -22,6 +22,22 @@ def words_of(text: Column) -> Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, "[ \\t\\n\\x0B\\f\\r]+"))
 
 
+def cut_spans(text: Column, spans: Column, mark: str = "") -> Column:
+    """text with its spans, sorted structs of start and end, replaced by a mark; overlapping spans count as one."""
+    done = F.aggregate(
+        spans,
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        lambda acc, s: F.when(
+            s["start"] >= acc["at"],
+            F.struct(
+                s["end"].alias("at"),
+                F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark)).alias("out"),
+            ),
+        ).otherwise(F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))),
+    )
+    return let(done, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """A column name starting with base that df does not have yet (Spark compares names without case)."""
     taken = {c.lower() for c in df.columns}

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallet_flows.llm import jaccard, mixing, packing, quality, secrets, token_records
+from wallet_flows.llm import chat, jaccard, mixing, neighbours, packing, passages, quality, secrets, token_records
+from wallet_flows.llm import private_data as pii
 from wallet_flows.storage import ensure_checkpoint_dir
 
 
@@ -74,3 +75,50 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.9 or more between their sets of three-word shingles."""
     return jaccard.similar_groups(_documents(spark, folder), words=3, min_percent=90)
+
+
+def formatted_chats(rows: DataFrame) -> DataFrame:
+    """Writes all conversations in the training format and digests what is read back."""
+    spark = rows.sparkSession
+    path = _new_folder(spark, "chats")
+    chat.format_conversations(rows).write.parquet(path)
+    read = chat.read_conversations(spark.read.parquet(path))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "valid",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    found = neighbours.nearest(vectors, F.col("id") % 50 == 0, 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that an earlier document has too, with their place and that document."""
+    return passages.repeated_passages(_documents(spark, folder))
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the pattern spans, and all spans."""
+    docs = _documents(spark, folder)
+    found = pii.find_private_data(docs, pii.train_on_sample(docs))
+    names = F.array(*[F.lit(kind) for kind in pii.KINDS])
+
+    def describe(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[secrets.count_kind(F.col("base"), k).alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS)],
+        F.sha2(describe(F.col("base")), 256).alias("base_sha256"),
+        describe(F.sort_array(F.concat("base", "added"))).alias("spans"),
+    )

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallet_flows.llm.columns import let, sample_rows, words_of
+from wallet_flows.llm.columns import cut_spans, let, sample_rows, words_of
 
 # Kind, pattern, group whose length counts, and its least length, in reporting order.
 PATTERNS = [
@@ -183,22 +183,8 @@ def redact(docs: DataFrame, model: list[float], text_col: str = "text", mark: st
     Overlapping spans are replaced as one. A null text stays null.
     """
 
-    def cut(text: Column, spans: Column) -> Column:
-        done = F.aggregate(
-            spans,
-            F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-            lambda acc, s: F.when(
-                s["start"] >= acc["at"],
-                F.struct(
-                    s["end"].alias("at"),
-                    F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark)).alias("out"),
-                ),
-            ).otherwise(F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))),
-        )
-        return let(done, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
-
     text = F.col(text_col)
     return docs.withColumn(
         text_col,
-        F.when(text.isNotNull(), let(all_spans(text, model), lambda s: F.when(F.size(s) == 0, text).otherwise(cut(text, s)))),
+        F.when(text.isNotNull(), let(all_spans(text, model), lambda s: F.when(F.size(s) == 0, text).otherwise(cut_spans(text, s, mark)))),
     )
