@@ -21,6 +21,7 @@ empty table gives a folder without records. Other columns are not read.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -32,10 +33,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END_ID = 2
-# Characters of text per data file: about 15 MB of records, which one task reads whole.
-SHARD_CHARS = 20_000_000
+# Characters of text per data file: about 8 MB of records, which one task reads whole.
+SHARD_CHARS = 10_000_000
 # Words whose ids a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 # Bytes of records sent to Spark at once.
 BATCH_BYTES = 8 << 20
 
@@ -73,24 +74,43 @@ def read_record(data, offset: int = 0) -> tuple[int | None, np.ndarray, int]:
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space and never joins text across it, with its words' ids remembered."""
+    """A lower-casing tokenizer that drops white space, with the ids of words remembered.
+
+    Texts of Latin letters, digits and ASCII signs are split here by the tokenizer's own pattern,
+    and each new word goes to its model at once; all other texts go through the whole tokenizer.
+    """
+
+    USUAL = re.compile(r"[\t-\r -~ß-öø-ÿ]*")
+    SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [text.split(" ") for text in texts]
+        # The model reads bytes as characters of their own.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {k: spell.pre_tokenize_str(chr(k))[0][0] for k in range(ord("ß"), ord("ÿ") + 1)}
+
+    def _word(self, word: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(word.translate(self.letters))
+        return np.array([token.id for token in tokens], self.kind).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        lower = text.lower()
+        if not self.USUAL.fullmatch(lower):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), self.kind) for w in words]
+        words = self.SPLIT.findall(lower)
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            for i, known in enumerate(ids):
+                if known is None:
+                    ids[i] = self.known[words[i]] = self._word(words[i])
+        return np.frombuffer(b"".join(ids), self.kind)
 
 
 @lru_cache(maxsize=2)
@@ -115,8 +135,10 @@ def write_records(
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                encoded = tokenizer.encode([x or "" for x in part.column(1).to_pylist()])
-                out = [frame(i, np.concatenate([ids, end])) for i, ids in zip(part.column(0).to_pylist(), encoded)]
+                out = [
+                    frame(i, np.concatenate([tokenizer.encode(text or ""), end]))
+                    for i, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist())
+                ]
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
