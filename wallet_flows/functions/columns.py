@@ -48,7 +48,11 @@ def negate(c: Column) -> Column:
     return F.lit(0.0) - c
 
 
-def relative_mismatch(a: Column, b: Column, tol: float = 1e-9) -> Column:
-    """True when a and b differ by more than tol relative to their magnitude."""
-    scale = F.greatest(F.abs(a), F.abs(b))
+def relative_mismatch(a: Column, b: Column, volume: Column | None = None, tol: float = 1e-9) -> Column:
+    """True when a and b differ by more than tol relative to their magnitude.
+
+    Sums of amounts that cancel carry the rounding of the amounts, not of their small
+    total; volume is then what was summed in all, and the difference is measured against it.
+    """
+    scale = F.greatest(F.abs(a), F.abs(b), *([] if volume is None else [F.abs(volume)]))
     return F.abs(a - b) > F.lit(tol) * scale

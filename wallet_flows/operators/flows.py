@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallet_flows.functions.columns import ZERO_EVM_ADDRESS, evm_address_key, negate
@@ -18,14 +18,18 @@ from wallet_flows.specs import ETHEREUM
 LEG_COLUMNS = ["token_symbol", "chain_name", "d", "address_key", "flow_token", "flow_usd"]
 
 
-def _legs(scan: DataFrame, receiver, sender) -> DataFrame:
+def leg_pair(receiver: Column, sender: Column) -> Column:
+    """The receiver's and the sender's leg of a transfer, in this order."""
     amount, usd = F.col("amount"), F.col("amount_usd")
-    legs = F.array(
+    return F.array(
         F.struct(receiver.alias("address_key"), amount.alias("flow_token"), usd.alias("flow_usd")),
         F.struct(sender.alias("address_key"), negate(amount).alias("flow_token"), negate(usd).alias("flow_usd")),
     )
+
+
+def _legs(scan: DataFrame, receiver: Column, sender: Column) -> DataFrame:
     # A NULL endpoint drops only its own leg.
-    return scan.select("token_symbol", "chain_name", "d", F.inline(legs)).filter(F.col("address_key").isNotNull())
+    return scan.select("token_symbol", "chain_name", "d", F.inline(leg_pair(receiver, sender))).filter(F.col("address_key").isNotNull())
 
 
 def evm_signed_flows(scan: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ token), computed with the same shuffles as the data they check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallet_flows.functions.columns import negate, relative_mismatch
+from wallet_flows.functions.columns import relative_mismatch
+from wallet_flows.operators.flows import leg_pair
 from wallet_flows.operators.ledger import A_KEYS
 
 
@@ -45,19 +46,23 @@ def delivery_quality(raw: DataFrame, key_cols: list[str], source: str) -> DataFr
     ).select(F.lit(source).alias("source"), "*")
 
 
-def unbalanced_transfers(scan: DataFrame, sender: str, receiver: str) -> DataFrame:
+def unbalanced_legs(transfers: DataFrame, legs: Column) -> DataFrame:
     """Per token: transfers with both endpoints and an amount whose two legs do not cancel."""
-    amount = F.col("amount")
-    has_both = F.col(sender).isNotNull() & F.col(receiver).isNotNull() & amount.isNotNull()
-    return scan.filter(has_both).groupBy("token_symbol").agg(
-        F.count_if((amount + negate(amount)) != 0).alias("unbalanced_transfers")
-    )
+    receiver, sender = F.get(legs, F.lit(0)), F.get(legs, F.lit(1))
+    has_both = receiver["address_key"].isNotNull() & sender["address_key"].isNotNull() & F.col("amount").isNotNull()
+    cancels = F.coalesce(receiver["flow_token"] + sender["flow_token"] == 0, F.lit(False))
+    return transfers.filter(has_both).groupBy("token_symbol").agg(F.count_if(~cancels).alias("unbalanced_transfers"))
+
+
+def unbalanced_transfers(scan: DataFrame, sender: str, receiver: str) -> DataFrame:
+    """unbalanced_legs of the legs that the ledger is built from."""
+    return unbalanced_legs(scan, leg_pair(F.col(receiver), F.col(sender)))
 
 
 def ledger_law_counts(ledger: DataFrame) -> DataFrame:
     """Per token: ledger rows, and rows where buy - sell differs from net beyond rounding."""
     buy, sell, net = F.col("buy_token_day"), F.col("sell_token_day"), F.col("net_token_day")
-    broken = net.isNotNull() & relative_mismatch(buy - sell, net)
+    broken = net.isNotNull() & relative_mismatch(buy - sell, net, buy + sell)
     return ledger.groupBy("token_symbol").agg(
         F.count(F.lit(1)).alias("ledger_rows"), F.count_if(broken).alias("ledger_rows_buy_sell_mismatch")
     )
@@ -71,15 +76,17 @@ def running_total_mismatches(running: DataFrame, activity: DataFrame) -> DataFra
         A_KEYS,
     ).filter(F.col("d") == F.col("last_active_day"))
 
-    def differs(a, b):
+    def differs(a, b, bought):
         a, b = F.col(a), F.col(b)
-        return (a.isNull() != b.isNull()) | F.coalesce(relative_mismatch(a, b), F.lit(False))
+        # Bought and sold in all: the net is bought - sold.
+        volume = 2 * F.coalesce(F.col(bought), F.lit(0.0)) + F.abs(b)
+        return (a.isNull() != b.isNull()) | F.coalesce(relative_mismatch(a, b, volume), F.lit(False))
 
     bad = (
-        differs("position_token_eod", "net_position_token")
-        | differs("cumulative_net_flow_usd_eod", "net_flow_usd")
-        | differs("cumulative_buy_token", "buy_token_sum")
-        | differs("cumulative_buy_usd", "buy_usd_sum")
+        differs("position_token_eod", "net_position_token", "buy_token_sum")
+        | differs("cumulative_net_flow_usd_eod", "net_flow_usd", "buy_usd_sum")
+        | differs("cumulative_buy_token", "buy_token_sum", "buy_token_sum")
+        | differs("cumulative_buy_usd", "buy_usd_sum", "buy_usd_sum")
     )
     return last.groupBy("token_symbol").agg(F.count_if(bad).alias("running_total_mismatch"))
 

@@ -98,12 +98,17 @@ PNL_BUCKET_COLUMNS = [
 ]
 
 
-def pnl_buckets(pnl: DataFrame, bands: list[PnlBand]) -> DataFrame:
-    """Each valued candidate with its PnL band and the band's order."""
+def pnl_buckets(pnl: DataFrame, bands: list[PnlBand], null_bucket: str | None = None) -> DataFrame:
+    """Each valued candidate with its PnL band and the band's order.
+
+    A candidate without a price falls into the last band, or, if null_bucket names one,
+    into a bucket of its own without an order.
+    """
     x = F.col("unrealized_pnl_pct_100")
-    return pnl.withColumn("pnl_bucket", band_of(x, bands, "pnl_bucket")).withColumn(
-        "bucket_order", band_of(x, bands, "bucket_order").cast("int")
-    )
+    bucket, order = band_of(x, bands, "pnl_bucket"), band_of(x, bands, "bucket_order").cast("int")
+    if null_bucket is not None:
+        bucket, order = F.when(x.isNull(), F.lit(null_bucket)).otherwise(bucket), F.when(x.isNotNull(), order)
+    return pnl.withColumn("pnl_bucket", bucket).withColumn("bucket_order", order)
 
 
 def rank_by_cost() -> Window:

@@ -598,7 +598,7 @@ LEDGER_RECONCILIATION_SQL = with_ctes(
 laws AS (
   SELECT token_symbol, count(*) AS ledger_rows,
          count(*) FILTER (WHERE net_token_day IS NOT NULL AND abs(buy_token_day - sell_token_day - net_token_day)
-           > 1e-9 * greatest(abs(buy_token_day - sell_token_day), abs(net_token_day))) AS mismatches
+           > 1e-9 * greatest(buy_token_day + sell_token_day, abs(net_token_day))) AS mismatches
   FROM ledger GROUP BY token_symbol
 ),
 last_rows AS (

@@ -47,6 +47,10 @@ def schema_problems(found: T.StructType, declared: T.StructType) -> list[str]:
     return problems
 
 
+class RejectedInputError(ValueError):
+    """No file of an input has the declared schema."""
+
+
 @dataclass
 class CheckedRead:
     frame: DataFrame
@@ -58,18 +62,24 @@ def read_checked(spark: SparkSession, path: str, declared: T.StructType) -> Chec
     """Read a table with its declared schema, leaving out files whose own schema differs.
 
     Each file's footer is compared with the declared schema; mismatching files
-    are reported in ``rejected`` with the reasons and not read.
+    are reported in ``rejected`` with the reasons and not read. Columns kept in folder
+    names (``block_date=...``) count as the file's own. When no file is left, the read
+    fails, so that a wrong delivery never replaces a good table by an empty one.
     """
     files = spark.read.schema(declared).parquet(path).inputFiles()
+    in_folders = any(f"/{name}=" in f for f in files for name in declared.names)
+    reader = lambda: spark.read.option("basePath", path) if in_folders else spark.read
     accepted, rejected = [], {}
     for f in sorted(files):
-        problems = schema_problems(spark.read.parquet(f).schema, declared)
+        problems = schema_problems(reader().parquet(f).schema, declared)
         if problems:
             rejected[f] = problems
         else:
             accepted.append(f)
     if accepted:
-        frame = spark.read.schema(declared).parquet(*accepted)
+        frame = reader().schema(declared).parquet(*accepted)
+    elif rejected:
+        raise RejectedInputError(f"every file of {path} has another schema: {rejected}")
     else:
         frame = local_frame(spark, [], declared)
     return CheckedRead(frame, accepted, rejected)
