@@ -166,7 +166,7 @@ def test_private_data_patterns_and_model():
     tagger = private_data.train(texts[::2], labels[::2])
     found = private_data.model_spans(tagger, texts[1::2])
     hits = sum(bool(own) and own[0][0] == right[0][0] for own, right in zip(found, labels[1::2]) if right)
-    assert hits >= 0.8 * len(found) * 0.5
+    assert hits >= 0.8 * sum(map(bool, labels[1::2]))
     assert private_data.model_spans(private_data.Tagger(), texts[:2]) == [[], []]
 
 
