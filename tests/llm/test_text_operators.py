@@ -154,10 +154,18 @@ def test_repeated_passages_survive_insertions(spark):
     assert left[10] == rows[0][1] and left[20] == rows[4][1] and len(left[11]) < len(rows[1][1]) - 300
 
 
+def test_one_word_over_and_over_is_a_repeated_passage(spark):
+    rows = [(2 * k + more, f"{prose(20, 300 + 2 * k + more)} " + f"{WORDS[k][: 3 + k % 4]} " * (200 + 70 * more), "a") for k in range(12) for more in (0, 1)]
+    spans = passages.repeated_passages(table(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["first_doc_id"]) for r in spans) == [(2 * k + 1, 2 * k) for k in range(12)]
+    assert all(r["end"] - r["start"] > 700 for r in spans)
+
+
 def test_private_data_patterns_and_model():
     # Made-up addresses and numbers.
     text = "é a.b@mail.example.com 10.0.0.256 10.0.0.25 4111 1111 1111 1111 +1 (555) 010-9999"
     found = [(private_data.KINDS[k], text[a:b]) for k, a, b in private_data.pattern_spans(text)]
+    assert private_data.pattern_spans("@@a@b@c.d@e.f") == [(0, 4, 9)]
     assert found[:2] == [("email", "a.b@mail.example.com"), ("ip", "10.0.0.25")] and found[-1] == ("phone", "+1 (555) 010-9999")
     rng = np.random.default_rng(4)
     texts = [f"{prose(8, k)} user{k}@mail{k % 7}.example.com {prose(8, k + 500)} version {k % 9}." for k in range(300)]

@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from wallet_flows.llm.columns import cut_spans
 from wallet_flows.llm.shingles import mix64
 
-# Mean bytes between cuts, bytes of the shortest chunk compared, and characters of the shortest passage reported.
+# Mean bytes between cuts, bytes of the shortest chunk compared and of the longest usual one,
+# and characters of the shortest passage reported.
 MEAN_BYTES = 24
 LEAST_BYTES = 12
+MOST_BYTES = 256
 LEAST_CHARS = 140
 
 _GEAR = np.random.default_rng(32).integers(0, 1 << 32, 256, np.uint32)
@@ -46,10 +48,41 @@ def gear_hash(raw: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _cuts_at_lowest(hashes: np.ndarray, start: int, end: int) -> list[int]:
+    """Cuts after the smallest recurring hash of a stretch, or else its smallest, LEAST_BYTES or more apart."""
+    own = hashes[start + 31 : end - 1]
+    values, counts = np.unique(own, return_counts=True)
+    lowest = values[np.argmax(counts > 1)]
+    first, *others = (np.flatnonzero(own == lowest) + start + 32).tolist()
+    cuts = [first]
+    for at in others:
+        if at - cuts[-1] >= LEAST_BYTES:
+            cuts.append(at)
+    return cuts
+
+
+def edges_of(raw: np.ndarray) -> np.ndarray:
+    """Where chunks begin and end.
+
+    Text that repeats itself, such as one word over and over, has a cut in every period or in none.
+    Where no chunk of a usual size comes for long, the smallest recurring hash sets the cuts instead.
+    """
+    hashes = gear_hash(raw)
+    cuts = np.flatnonzero(hashes < np.uint32((1 << 32) // MEAN_BYTES)) + 1
+    edges = np.unique(np.concatenate(([0], cuts, [len(raw)])))
+    sizes = np.diff(edges)
+    usual = np.flatnonzero((sizes >= LEAST_BYTES) & (sizes <= MOST_BYTES))
+    starts, ends = np.concatenate(([0], edges[usual + 1])), np.concatenate((edges[usual], [len(raw)]))
+    keep, added = np.ones(len(edges), bool), []
+    for k in np.flatnonzero(ends - starts > MOST_BYTES):
+        keep[np.searchsorted(edges, starts[k], "right") : np.searchsorted(edges, ends[k])] = False
+        added += _cuts_at_lowest(hashes, int(starts[k]), int(ends[k]))
+    return np.sort(np.concatenate((edges[keep], added))).astype(np.int64) if added else edges
+
+
 def chunks(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and digest of each chunk of some bytes; together the chunks are the whole."""
-    cuts = np.flatnonzero(gear_hash(raw) < np.uint32((1 << 32) // MEAN_BYTES)) + 1
-    edges = np.unique(np.concatenate(([0], cuts, [len(raw)])))
+    edges = edges_of(raw)
     starts, ends = edges[:-1], edges[1:]
     # A digest sums the bytes' codes, each turned by its place in the chunk.
     place = (np.arange(len(raw)) - np.repeat(starts, ends - starts)).astype(np.uint64)

@@ -55,7 +55,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
         if start < at:
             spans.append((0, start, domain.end()))
             last = domain.end()
-        at = text.find("@", max(at + 1, last))
+        else:
+            last = at + 1
+        at = text.find("@", last)
     if not re.search("[0-9]", text):
         return spans
     for m in _IP.finditer(text):
