@@ -21,6 +21,8 @@ def make_rows(seed):
         rows.append(("big", float(rng.randint(-50, 400))))
     for i in range(200):
         rows.append(("ties", 7.0 if i % 3 else 3.0))
+    # A group that is nearly all ties.
+    rows += [("tied", 5.0)] * 4000 + [("tied", float(i)) for i in range(10)]
     rows.append(("one", 42.0))
     for i in range(97):
         rows.append(("mixed", rng.uniform(-1e6, 1e6)))
@@ -29,11 +31,26 @@ def make_rows(seed):
     return rows
 
 
-@pytest.mark.parametrize("limit", [5, 64, 1_000_000])
-def test_exact_matches_brute_force(spark, limit):
-    rows = make_rows(limit)
+@pytest.fixture
+def many_ranges(spark, request):
+    """Sorts into this many ranges, so that groups span several or share one."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(request.param),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield request.param
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("many_ranges", [1, 5, 64], indirect=True)
+def test_exact_matches_brute_force(spark, many_ranges):
+    rows = make_rows(many_ranges)
     df = spark.createDataFrame(rows, "g string, x double")
-    out = exact_percentiles(df, ["g"], "x", {"p50": 0.5, "p80": 0.8}, group_limit=limit, grid_points=8)
+    out = exact_percentiles(df, ["g"], "x", {"p50": 0.5, "p80": 0.8})
     got = {r["g"]: r for r in out.collect()}
     groups = {}
     for g, x in rows:

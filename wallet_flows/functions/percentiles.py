@@ -3,52 +3,30 @@
 The exact form returns, for each group of n non-NULL values, the value at
 ascending position ceil(p * n). Spark's exact percentile aggregates keep all of
 a group's values in one task, and a window sorts a whole group in one task; both
-break when one token-day holds a third of all rows. Here the selection is
-distributed instead:
-
-1. Count each group (a partial/final hash aggregate).
-2. While a group's candidate set is larger than ``group_limit``, take a
-   mergeable sketch of it (``percentile_approx`` at a fixed grid of
-   percentages), count exactly how many values fall below and at each grid
-   value, and keep only the values between the two grid points that surround
-   the wanted rank. Counts are exact, so the sketch only speeds things up; a
-   poor sketch costs another round, never a wrong answer. A grid value that
-   the count shows to be the answer ends the search at once (ties).
-3. Sort what is left of each group (at most ``group_limit`` values) with a
-   window and pick the rank.
-
-Every round reads the values through a broadcast join with a table of one row
-per (group, percentile), whose size is checked, and the driver only ever sees
-those per-group summaries. The approximate form is a single sketch aggregate,
-as a mergeable sketch is meant to be used on large tables.
+break when one token-day holds a third of all rows. Here one plan serves groups
+of every size:
+
+1. Count equal values, so that ties become one row.
+2. Sort the counted values into ranges by group and value, and write them with
+   the number of their range. A large group spans many ranges.
+3. Sum the counts per group and range: the running sums tell which range holds
+   the wanted rank.
+4. Only in those ranges, add up the counts in order of the values.
+
+The approximate form is a single sketch aggregate, as a mergeable sketch is
+meant to be used on large tables.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wallet_flows.storage import materialize
-from wallet_flows.functions.local import local_frame
 
-# Values that one task may sort to settle a group.
-DEFAULT_GROUP_LIMIT = 200_000
-# Grid of the sketch used to narrow a large group per round.
-GRID_POINTS = 64
 SKETCH_ACCURACY = 10_000
-# Upper bound on groups x percentiles held as a driver-side summary.
-MAX_TARGETS = 2_000_000
-MAX_ROUNDS = 16
-
-_X = "_pct_value"
-_P = "_pct_name"
-_LO = "_pct_lo"
-_HI = "_pct_hi"
-_R = "_pct_rank"
-_GRID = "_pct_grid"
 
 
 def nearest_rank(p: float, n: int) -> int:
@@ -57,63 +35,10 @@ def nearest_rank(p: float, n: int) -> int:
     return max(1, -(-f.numerator * n // f.denominator))
 
 
-def _collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what}: more than {limit} groups; percentile summaries would not fit the driver")
-    return rows
-
-
-def _in_bracket(x, lo, hi):
-    return (lo.isNull() | (x > lo)) & (hi.isNull() | (x < hi))
-
-
-class _Target:
-    __slots__ = ("key", "name", "n", "k", "below", "m", "lo", "hi", "value", "done")
-
-    def __init__(self, key, name, n, k):
-        self.key, self.name, self.n, self.k = key, name, n, k
-        self.below, self.m, self.lo, self.hi = 0, n, None, None
-        self.value, self.done = None, False
-
-    @property
-    def rank(self) -> int:
-        return self.k - self.below
-
-
-def _refine(t: _Target, grid: list[float], cnt_lt_le: list[tuple[int, int, int]]) -> None:
-    """Narrow one target from exact counts around the sketch grid values."""
-    g = len(grid)
-    by_e = [0] * (g + 1)
-    by_b = [0] * (g + 1)
-    for b, e, c in cnt_lt_le:
-        by_e[e] += c
-        by_b[b] += c
-    less = []  # less[j] = count(x < grid[j])
-    atmost = []  # atmost[j] = count(x <= grid[j])
-    acc_e = acc_b = 0
-    for j in range(g):
-        acc_e += by_e[j]
-        acc_b += by_b[j]
-        less.append(acc_e)
-        atmost.append(acc_b)
-    r = t.rank
-    for j in range(g):
-        if less[j] < r <= atmost[j]:
-            t.value, t.done = grid[j], True
-            return
-    if r <= less[0]:
-        t.hi, t.m = grid[0], less[0]
-        return
-    if r > atmost[-1]:
-        t.lo, t.below, t.m = grid[-1], t.below + atmost[-1], t.m - atmost[-1]
-        return
-    for j in range(g - 1):
-        if atmost[j] < r <= less[j + 1]:
-            t.lo, t.hi = grid[j], grid[j + 1]
-            t.below, t.m = t.below + atmost[j], less[j + 1] - atmost[j]
-            return
-    raise AssertionError("rank not bracketed by exact counts")
+def _rank(p: float) -> Column:
+    """nearest_rank as a column, for the group size ``_n``."""
+    f = Fraction(str(p))
+    return F.greatest(F.lit(1).cast("long"), F.expr(f"(_n * {f.numerator} + {f.denominator - 1}) div {f.denominator}"))
 
 
 def exact_percentiles(
@@ -123,144 +48,49 @@ def exact_percentiles(
     percentiles: dict[str, float],
     *,
     count_col: str = "n",
-    group_limit: int = DEFAULT_GROUP_LIMIT,
-    grid_points: int = GRID_POINTS,
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """One row per group with a non-NULL value: the count and each percentile.
 
-    The result is a small local DataFrame (one row per group), safe to broadcast.
+    Rows with a NULL in a group column are left out. The result is written once,
+    because reports read it more than once.
     """
-    spark = df.sparkSession
-    vals = df.select(*[F.col(c) for c in group_cols], F.col(value_col).cast("double").alias(_X)).filter(
-        F.col(_X).isNotNull()
+    counted = (
+        df.select(*group_cols, F.col(value_col).cast("double").alias("_x"))
+        .filter("_x is not null")
+        .groupBy(*group_cols, "_x")
+        .agg(F.count(F.lit(1)).alias("_count"))
     )
-    key_fields = [vals.schema[c] for c in group_cols]
-    # One pass settles every group of at most group_limit values: count each
-    # group, join the counts back, and rank values only within the small
-    # groups. The counts hold one row per group (bounded by MAX_TARGETS, as the
-    # summary below is), and are broadcast so that a hot group's values are
-    # never shuffled together by the join. Larger groups come back with their
-    # count alone and are narrowed below.
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    small = vals.join(F.broadcast(counts.filter(F.col("_n") <= group_limit)), list(group_cols))
-    ranked = small.withColumn("_rn", F.row_number().over(Window.partitionBy(*group_cols).orderBy(F.col(_X))))
-    wanted = None
-    picks = []
-    for name, p in percentiles.items():
-        f = Fraction(str(p))
-        k = F.greatest(F.lit(1).cast("long"), F.expr(f"(_n * {f.numerator} + {f.denominator - 1}) div {f.denominator}"))
-        hit = F.col("_rn") == k
-        wanted = hit if wanted is None else (wanted | hit)
-        picks.append(F.max(F.when(hit, F.col(_X))).alias(name))
-    settled = ranked.filter(wanted).groupBy(*group_cols).agg(*picks)
-    summary = _collect_bounded(
-        counts.join(settled, list(group_cols), "left"),
-        MAX_TARGETS // max(1, len(percentiles)),
-        "exact_percentiles",
+    ranges = materialize(
+        counted.repartitionByRange(*group_cols, "_x").withColumn("_range", F.spark_partition_id())
     )
-    targets = []
-    for row in summary:
-        for name, p in percentiles.items():
-            t = _Target(tuple(row[c] for c in group_cols), name, row["_n"], nearest_rank(p, row["_n"]))
-            if row["_n"] <= group_limit:
-                t.value, t.done = row[name], True
-            targets.append(t)
 
-    target_schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [
-            T.StructField(_P, T.StringType(), False),
-            T.StructField(_LO, T.DoubleType(), True),
-            T.StructField(_HI, T.DoubleType(), True),
-            T.StructField(_R, T.LongType(), False),
-        ]
+    # A row per group and range that it spans.
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (
+        ranges.groupBy(*group_cols, "_range")
+        .agg(F.sum("_count").alias("_size"))
+        .withColumn("_n", F.sum("_size").over(group))
+        .withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
     )
-
-    def target_frame(ts):
-        return local_frame(spark, [(*t.key, t.name, t.lo, t.hi, t.rank) for t in ts], target_schema)
-
-    def restrict(source, ts, by_name):
-        tf = F.broadcast(target_frame(ts))
-        keys = [*group_cols, _P] if by_name else list(group_cols)
-        return source.join(tf, keys).filter(_in_bracket(F.col(_X), F.col(_LO), F.col(_HI)))
-
-    grid = [i / grid_points for i in range(grid_points + 1)]
-    grid_schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [T.StructField(_P, T.StringType(), False), T.StructField(_GRID, T.ArrayType(T.DoubleType()), False)]
+    ranks = F.array(*[_rank(p) for p in percentiles.values()])
+    holding = sizes.filter(
+        F.exists(ranks, lambda k: (k > F.col("_before")) & (k <= F.col("_before") + F.col("_size")))
+    ).drop("_size")
+
+    in_range = Window.partitionBy(*group_cols, "_range").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    reached = ranges.join(holding, [*group_cols, "_range"]).withColumn(
+        "_reached", F.col("_before") + F.sum("_count").over(in_range)
     )
-    current = None
-    iterated: list[_Target] = []
-    for _ in range(max_rounds):
-        if not any(not t.done and t.m > group_limit for t in targets):
-            break
-        if current is None:
-            iterated = [t for t in targets if t.m > group_limit]
-            current = materialize(restrict(vals, iterated, False).select(*group_cols, _P, _X))
-        else:
-            iterated = [t for t in iterated if not t.done]
-            current = materialize(restrict(current, iterated, True).select(*group_cols, _P, _X))
-        by_key = {(t.key, t.name): t for t in iterated}
-        sketches = current.groupBy(*group_cols, _P).agg(
-            F.percentile_approx(_X, grid, SKETCH_ACCURACY).alias(_GRID)
-        )
-        grids = {(tuple(r[c] for c in group_cols), r[_P]): [float(v) for v in r[_GRID]] for r in sketches.collect()}
-        grid_df = local_frame(spark, [(*k[0], k[1], v) for k, v in grids.items()], grid_schema)
-        hist = (
-            current.join(F.broadcast(grid_df), [*group_cols, _P])
-            .select(
-                *group_cols,
-                _P,
-                F.size(F.filter(F.col(_GRID), lambda g: g < F.col(_X))).alias("_b"),
-                F.size(F.filter(F.col(_GRID), lambda g: g <= F.col(_X))).alias("_e"),
-            )
-            .groupBy(*group_cols, _P, "_b", "_e")
-            .count()
-        )
-        cells: dict = {}
-        for r in hist.collect():
-            cells.setdefault((tuple(r[c] for c in group_cols), r[_P]), []).append((r["_b"], r["_e"], r["count"]))
-        for key, t in by_key.items():
-            if key in grids:
-                _refine(t, grids[key], cells.get(key, []))
 
-    in_current = {id(t) for t in iterated}
-    pending_new = [t for t in targets if not t.done and id(t) not in in_current]
-    pending_cur = [t for t in targets if not t.done and id(t) in in_current]
-    parts = []
-    if pending_new:
-        parts.append(restrict(vals, pending_new, False))
-    if pending_cur:
-        parts.append(restrict(current, pending_cur, True))
-    if parts:
-        chosen = parts[0].select(*group_cols, _P, _X, _R)
-        for extra in parts[1:]:
-            chosen = chosen.unionByName(extra.select(*group_cols, _P, _X, _R))
-        w = Window.partitionBy(*group_cols, _P).orderBy(F.col(_X))
-        picked = (
-            chosen.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == F.col(_R))
-            .select(*group_cols, _P, _X)
-            .collect()
-        )
-        by_key = {(t.key, t.name): t for t in pending_new + pending_cur}
-        for r in picked:
-            t = by_key[(tuple(r[c] for c in group_cols), r[_P])]
-            t.value, t.done = r[_X], True
+    def at_rank(p: float) -> Column:
+        return F.max(F.when((_rank(p) <= F.col("_reached")) & (_rank(p) > F.col("_reached") - F.col("_count")), F.col("_x")))
 
-    values: dict = {}
-    sizes: dict = {}
-    for t in targets:
-        values.setdefault(t.key, {})[t.name] = t.value
-        sizes[t.key] = t.n
-    out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [T.StructField(count_col, T.LongType(), False)]
-        + [T.StructField(name, T.DoubleType(), True) for name in percentiles]
+    return materialize(
+        reached.groupBy(*group_cols).agg(
+            F.max("_n").alias(count_col), *[at_rank(p).alias(name) for name, p in percentiles.items()]
+        )
     )
-    rows = [(*key, sizes[key], *[values[key].get(name) for name in percentiles]) for key in sizes]
-    return local_frame(spark, rows, out_schema)
 
 
 def approx_percentiles(
