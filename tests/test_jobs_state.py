@@ -14,6 +14,7 @@ from wallet_flows.sources.ingest import ingest_evm_transfers
 from wallet_flows.sources.schemas import EVM_TRANSFERS
 from wallet_flows.specs import InvalidSpecError, TokenSpec, load_token_specs, spec_validation
 from wallet_flows.storage import ProgressLog
+from wallet_flows.streaming.jobs import ledger_stream, read_stream_ledger
 
 SPEC = TokenSpec("TKN", "ethereum", "0x" + CONTRACT.hex(), None, "TKN", 9, 1, 0.0)
 
@@ -75,6 +76,59 @@ def test_merge_matches_rebuild_and_is_idempotent(spark):
     assert not diff_rows(backfill.read_ledger(spark, store.ledger).collect(), rebuilt.collect())
 
 
+def rebuilt_ledger(spark, evm, as_of=None):
+    out = fresh_dir()
+    return backfill.backfill_ledger(spark, evm, None, [SPEC], as_of, f"{out}/ledger", f"{out}/progress").collect()
+
+
+def test_backfill_completes_the_day_of_an_earlier_cutoff(spark):
+    # Made-up transfers; the first cutoff lies between the two of the second day.
+    evm = evm_rows(spark, [
+        ("2024-01-01 10:00:00", addr(1), addr(2), 5.0, 10.0),
+        ("2024-01-02 10:00:00", addr(2), addr(3), 2.0, 4.0),
+        ("2024-01-02 20:00:00", addr(3), addr(4), 1.0, 2.0),
+    ])
+    out = fresh_dir()
+    for as_of in (ts("2024-01-02 12:00:00"), ts("2024-01-03 12:00:00")):
+        ledger = backfill.backfill_ledger(spark, evm, None, [SPEC], as_of, f"{out}/ledger", f"{out}/progress")
+        assert not diff_rows(ledger.collect(), rebuilt_ledger(spark, evm, as_of))
+
+
+def test_merge_after_a_stop_and_with_a_day_that_loses_all_rows(spark):
+    # Made-up transfers; the only one of the second day turns out to be of another token.
+    rows = evm_rows(spark, [
+        ("2024-01-01 10:00:00", addr(1), addr(2), 5.0, 10.0),
+        ("2024-01-02 10:00:00", addr(2), addr(3), 2.0, 4.0),
+    ])
+    batch = (
+        rows.filter(F.to_date("block_time") == "2024-01-02")
+        .withColumn("contract_address", F.unhex(F.lit("99" * 20)))
+        .withColumn("ingested_at", F.lit(ts("2024-01-06 00:00:00")))
+    )
+    store = backfill.LedgerStore(fresh_dir())
+    backfill.initial_load(spark, store, rows, empty_solana(spark), [SPEC])
+    # What a run leaves that was stopped while it wrote the affected keys.
+    os.makedirs(f"{store.batches}/b1/affected_keys/_temporary")
+    backfill.merge_deliveries(spark, store, batch, None, [SPEC], "b1")
+    merged = backfill.read_ledger(spark, store.ledger).collect()
+    assert {str(r["d"]) for r in merged} == {"2024-01-01"}
+    first_day = rows.filter(F.to_date("block_time") == "2024-01-01")
+    assert not diff_rows(merged, rebuilt_ledger(spark, first_day))
+
+
+def test_new_stream_checkpoint_over_an_existing_store(spark):
+    # Made-up transfers in two feeds, each read with a checkpoint of its own.
+    rows = evm_rows(spark, [
+        ("2024-01-01 10:00:00", addr(1), addr(2), 5.0, 10.0),
+        ("2024-01-02 10:00:00", addr(2), addr(3), 2.0, 4.0),
+    ])
+    run = fresh_dir()
+    for day in ("2024-01-01", "2024-01-02"):
+        rows.filter(F.to_date("block_time") == day).write.parquet(f"{run}/feed-{day}")
+        ledger_stream(spark, f"{run}/feed-{day}", f"{run}/store", f"{run}/checkpoint-{day}", [SPEC])
+    assert not diff_rows(read_stream_ledger(spark, f"{run}/store").collect(), rebuilt_ledger(spark, rows))
+
+
 def test_ingest_rejects_files_with_other_columns(spark):
     src = fresh_dir()
     good = evm_rows(spark, [("2024-01-01 10:00:00", addr(1), addr(2), 5.0, 10.0)])

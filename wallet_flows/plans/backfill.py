@@ -6,7 +6,8 @@ time, so days can be computed and written independently:
 
 * the backfill writes batches of consecutive days and records each batch in a
   progress log only after its partitions are committed, so a restart resumes
-  at the first unfinished day and rewriting a day can never double it;
+  at the first unfinished day and rewriting a day can never double it; a day
+  that the cutoff covers in part is not recorded, so a later cutoff completes it;
 * a merge takes newly delivered rows, folds them into clean transfer stores
   (latest delivery wins), recomputes only the ledger keys whose legs changed,
   and rewrites only the days those keys fall on.
@@ -33,7 +34,7 @@ from wallet_flows.sources.schemas import (
     SOLANA_TRANSFERS,
 )
 from wallet_flows.specs import ETHEREUM, SOLANA, TokenSpec, to_utc
-from wallet_flows.storage import ProgressLog, materialize, path_exists, write_partitions
+from wallet_flows.storage import ProgressLog, is_written, materialize, path_exists, write_partitions
 from wallet_flows.functions.local import local_frame
 
 LEDGER_KEYS = [*A_KEYS, "d"]
@@ -58,7 +59,8 @@ def _in_days(df: DataFrame, first: date, last: date, as_of: datetime | None) ->
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return read_day_table(spark, path, LEDGER)
+    """The ledger's rows; a day that lost all of them holds one row without a token, which is left out."""
+    return read_day_table(spark, path, LEDGER).filter("token_symbol is not null")
 
 
 def tracked_day_range(evm, solana, specs, as_of) -> tuple[date, date] | None:
@@ -102,7 +104,7 @@ def backfill_ledger(
             so = _in_days(solana, batch[0], batch[-1], as_of) if solana is not None else None
             ledger = daily_ledger(signed_legs(ev, so, specs, as_of, with_lookback=False))
             write_partitions(ledger.repartitionByRange("d", "token_symbol", "address_key"), ledger_path, "d")
-            progress.record(batch)
+            progress.record([d for d in batch if as_of is None or _day_start(d + timedelta(days=1)) <= as_of])
     if not path_exists(spark, ledger_path):
         return local_frame(spark, [], LEDGER)
     return read_ledger(spark, ledger_path)
@@ -177,7 +179,7 @@ def merge_deliveries(
     a restart of the same batch recomputes the same keys.
     """
     marker = f"{store.batches}/{batch_id}"
-    if path_exists(spark, f"{marker}/done"):
+    if is_written(spark, f"{marker}/done"):
         return
     keys_path = f"{marker}/affected_keys"
     chains = []
@@ -187,7 +189,9 @@ def merge_deliveries(
         chains.append(("solana", store.solana, solana_batch, SOLANA_TRANSFERS, SOLANA_EVENT_KEY))
     plans = {name: (plan_merge(spark, path, batch, schema, keys), path, keys)
              for name, path, batch, schema, keys in chains}
-    if not path_exists(spark, keys_path):
+    if all(planned is None for planned, _, _ in plans.values()):
+        return  # an empty batch
+    if not is_written(spark, keys_path):
         changed = {}
         for name, (planned, _, _) in plans.items():
             if planned is not None:
@@ -214,7 +218,10 @@ def merge_deliveries(
         else:
             kept = local_frame(spark, [], LEDGER)
         new_days = materialize(kept.unionByName(recomputed.select(*LEDGER_COLUMNS)))
-        write_partitions(new_days.repartitionByRange("d", "token_symbol", "address_key"), store.ledger, "d")
+        # Partitions are replaced and never removed, so a day without rows gets the row that marks it as empty.
+        emptied = affected.select("d").distinct().join(new_days.select("d").distinct(), "d", "left_anti")
+        marked = new_days.unionByName(emptied, allowMissingColumns=True)
+        write_partitions(marked.repartitionByRange("d", "token_symbol", "address_key"), store.ledger, "d")
     local_frame(spark, [(batch_id,)], "batch string").write.mode("overwrite").parquet(f"{marker}/done")
 
 

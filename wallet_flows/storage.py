@@ -78,6 +78,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True when a table was written to this folder to the end; a stopped write leaves the folder alone."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def files_signature(spark: SparkSession, path: str) -> tuple[int, int, str]:
     """File count, total bytes and a digest of every file's name, size and modification time under a path.
 
@@ -128,7 +133,8 @@ class ProgressLog:
     def done(self) -> set:
         if not path_exists(self.spark, self.path):
             return set()
-        return {r["unit"] for r in self.spark.read.parquet(self.path).select("unit").distinct().collect()}
+        # With its schema given, a folder in which the first record was never finished reads as empty.
+        return {r["unit"] for r in self.spark.read.schema("unit date").parquet(self.path).distinct().collect()}
 
     def record(self, units) -> None:
         units = sorted(set(units))

@@ -20,7 +20,7 @@ from wallet_flows.plans.reports import CANDIDATE_POOL_COLUMNS, CANDIDATE_POOL_SC
 from wallet_flows.sources.ingest import merge_transfers, read_day_table
 from wallet_flows.sources.schemas import EVM_EVENT_KEY, EVM_TRANSFERS, PRICES, SOLANA_EVENT_KEY, SOLANA_TRANSFERS
 from wallet_flows.specs import TokenSpec
-from wallet_flows.storage import materialize, path_exists, write_partitions
+from wallet_flows.storage import fingerprint, materialize, path_exists, write_partitions
 from wallet_flows.functions.local import local_frame
 
 
@@ -65,14 +65,17 @@ def ledger_stream(
     chain: str = "evm",
     once: bool = True,
 ):
-    """Keep the daily ledger current from a transfer feed; late and corrected rows are merged in."""
-    store = LedgerStore(store_root)
+    """Keep the daily ledger current from a transfer feed; late and corrected rows are merged in.
+
+    Batches are numbered per checkpoint, so a store knows them by checkpoint and number.
+    """
+    store, stream = LedgerStore(store_root), fingerprint(checkpoint)
     schema = EVM_TRANSFERS if chain == "evm" else SOLANA_TRANSFERS
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
         evm, sol = (rows, None) if chain == "evm" else (None, rows)
-        merge_deliveries(spark, store, evm, sol, specs, f"{chain}-{batch_id}")
+        merge_deliveries(spark, store, evm, sol, specs, f"{chain}-{stream}-{batch_id}")
 
     return _run(feed_stream(spark, feed_dir, schema), checkpoint, on_batch, once=once)
 
@@ -176,8 +179,10 @@ class CandidatePoolStreams:
         return _run(feed_stream(self.spark, feed_dir, schema), checkpoint, on_batch, once=once)
 
     def quotes(self, feed_dir: str, checkpoint: str, *, once: bool = True):
+        stream = fingerprint(checkpoint)
+
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            tagged = batch.select(*PRICES.fieldNames()).withColumn("batch", F.lit(batch_id))
+            tagged = batch.select(*PRICES.fieldNames()).withColumn("batch", F.lit(f"{stream}-{batch_id}"))
             write_partitions(tagged, self.prices_path, "batch")
             self.refresh()
 
