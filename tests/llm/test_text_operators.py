@@ -1,6 +1,7 @@
 """The text operators against brute-force versions and exact round trips, on small made-up rows."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -106,6 +107,16 @@ def test_packing_keeps_every_token_once(spark):
         assert sum(p["length"] for p in own).bit_count() == 1
 
 
+def test_words_get_the_ids_of_the_whole_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = token_records.word_tokenizer(path)
+    draw = random.Random(3)
+    letters = "aeiounrstldéüßøxq'.,!09 -<|>AZ"
+    texts = ["".join(draw.choices(letters, k=draw.randrange(60))) for _ in range(2000)]
+    for text in [*texts, "", "<|endoftext|>", "the café's ÉTÉ 2024 I'LL", "Ġ</w> a\u0000b", "漢字 and ſ İ"]:
+        assert words.encode(text).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_records_round_trip(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["It's ÉTÉ 42!!", "ΣΑΣ áb\x1cy", None, "", "don't  stop\n\tnow<|endoftext|>", "a" * 300]

@@ -35,8 +35,6 @@ from pyspark.sql import functions as F
 END_ID = 2
 # Characters of text per data file: about 8 MB of records, which one task reads whole.
 SHARD_CHARS = 10_000_000
-# Words whose ids a worker remembers.
-CACHED_WORDS = 300_000
 # Bytes of records sent to Spark at once.
 BATCH_BYTES = 8 << 20
 
@@ -74,43 +72,41 @@ def read_record(data, offset: int = 0) -> tuple[int | None, np.ndarray, int]:
 
 
 class WordTokenizer:
-    """A lower-casing tokenizer that drops white space, with the ids of words remembered.
+    """A lower-casing tokenizer that drops white space.
 
-    Texts of Latin letters, digits and ASCII signs are split here by the tokenizer's own pattern,
-    and each new word goes to its model at once; all other texts go through the whole tokenizer.
+    Texts of Latin letters, digits and ASCII signs are split here by the tokenizer's own pattern and
+    merged by its vocabulary in ``tiktoken``, which gives the same ids faster; all other texts go
+    through the whole tokenizer.
     """
 
     USUAL = re.compile(r"[\t-\r -~ß-öø-ÿ]*")
     SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
+    WORD_END = "</w>"
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        import tiktoken
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[str, bytes] = {}
-        # The model reads bytes as characters of their own.
-        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = {k: spell.pre_tokenize_str(chr(k))[0][0] for k in range(ord("ß"), ord("ÿ") + 1)}
-
-    def _word(self, word: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(word.translate(self.letters))
-        return np.array([token.id for token in tokens], self.kind).tobytes()
+        # The vocabulary spells a printable byte as its Latin-1 character and the others as U+0100 onwards.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [k for k in range(256) if k not in plain]
+        byte_of = {chr(k): k for k in plain} | {chr(256 + n): k for n, k in enumerate(others)}
+        # No word holds a space, so one marks its end.
+        ranks = {}
+        for token, number in self.tokenizer.get_vocab(False).items():
+            word = token.removesuffix(self.WORD_END)
+            ranks[bytes(byte_of[c] for c in word) + (b" " if word != token else b"")] = number
+        self.merge = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         lower = text.lower()
         if not self.USUAL.fullmatch(lower):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = self.SPLIT.findall(lower)
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            for i, known in enumerate(ids):
-                if known is None:
-                    ids[i] = self.known[words[i]] = self._word(words[i])
-        return np.frombuffer(b"".join(ids), self.kind)
+        words = " ".join([*self.SPLIT.findall(lower), ""])
+        return self.merge.encode_to_numpy(words, disallowed_special=()).astype(self.kind)
 
 
 @lru_cache(maxsize=2)
