@@ -11,7 +11,8 @@ from tests.compare import diff_rows
 from tests.fixtures import CONTRACT, addr, evm_rows, empty_solana, ts
 from wallet_flows.plans import backfill, jobs
 from wallet_flows.sources.ingest import ingest_evm_transfers
-from wallet_flows.sources.schemas import EVM_TRANSFERS
+from wallet_flows.sources.scans import evm_transfer_scan
+from wallet_flows.sources.schemas import EVM_TRANSFERS, SCHEMAS
 from wallet_flows.specs import InvalidSpecError, TokenSpec, load_token_specs, spec_validation
 from wallet_flows.storage import ProgressLog
 from wallet_flows.streaming.jobs import ledger_stream, read_stream_ledger
@@ -168,7 +169,10 @@ def test_spec_validation_and_loading(spark):
     assert got["SHORT"] == (False, None)
     assert got["SOL"] == (True, None)
     assert not got["EMPTY"][0] and not got["NEG"][0]
-    assert [s.token_symbol for s in load_token_specs(specs)] == ["OK", "SOL"]
+    assert [s.token_symbol for s in load_token_specs(specs, ["OK", "SOL"])] == ["OK", "SOL"]
+    assert [s.token_symbol for s in load_token_specs(specs.filter("token_symbol in ('SOL', 'OK')"))] == ["OK", "SOL"]
+    with pytest.raises(InvalidSpecError):
+        load_token_specs(specs)
     with pytest.raises(InvalidSpecError):
         load_token_specs(specs, ["SHORT"])
 
@@ -220,3 +224,35 @@ def test_files_signature_follows_the_files(spark):
         f.write("z" * 6)
     second = files_signature(spark, table)
     assert second[:2] == (2, 16) and second[2] != first[2]
+
+
+def test_reports_on_clean_tables_equal_those_on_deliveries(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    clean = fresh_dir()
+    jobs.evm_transfer_ingest(spark, folder, f"{clean}/evm_transfers")
+    jobs.solana_transfer_ingest(spark, folder, f"{clean}/solana_transfers")
+    ledger = jobs.daily_ledger(spark, folder, clean_dir=clean)
+    assert "tx_hash" not in "".join(
+        line for line in ledger._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line
+    )
+    assert not diff_rows(ledger.collect(), jobs.daily_ledger(spark, folder).collect())
+    assert not diff_rows(
+        jobs.candidate_pool_report(spark, folder, clean_dir=clean).collect(),
+        jobs.candidate_pool_report(spark, folder).collect(),
+    )
+
+
+def test_one_chain_needs_only_its_own_transfers(spark):
+    # Made-up tables: there is no solana_transfers among them.
+    folder = fresh_dir()
+    evm_rows(spark, [("2024-02-20 10:00:00", addr(1), addr(2), 5.0, 10.0)]).write.parquet(f"{folder}/evm_transfers.parquet")
+    spark.createDataFrame([("TKN", "ethereum", "0x" + CONTRACT.hex(), None, "TKN", 45, 1, 0)], SCHEMAS["token_specs"]).write.parquet(
+        f"{folder}/token_specs.parquet")
+    assert jobs.daily_ledger(spark, folder).count() == 2
+
+
+def test_scan_of_many_tokens(spark):
+    specs = [TokenSpec(f"T{k}", "ethereum", f"0x{k:040x}", None, "T", 9 + k % 50, 1, 0.0) for k in range(1500)]
+    rows = evm_rows(spark, [("2024-01-01 10:00:00", addr(1), addr(2), 5.0, 10.0)], contract=(7).to_bytes(20, "big"))
+    found = evm_transfer_scan(rows, specs, ts("2024-01-05 00:00:00")).collect()
+    assert [r["token_symbol"] for r in found] == ["T7"]

@@ -3,7 +3,7 @@
 Every job reads ``<tables_dir>/<table>.parquet`` for the tables it needs and
 returns a DataFrame. Parameters default to the standard dashboard run: the
 as-of instant below, FET and RNDR_SOL for the candidate pool, FET for the
-cost-basis, audit and PnL reports, and every valid row of ``token_specs``
+cost-basis, audit and PnL reports, and every row of ``token_specs``
 for the operator-level jobs. Pass other values to report any other instant or
 token set.
 """
@@ -22,9 +22,9 @@ from wallet_flows.plans import backfill, reports
 from wallet_flows.plans.history import run_history
 from wallet_flows.plans.shared_ledger import SharedLedger
 from wallet_flows.sources import ingest, scans
-from wallet_flows.sources.schemas import EVM_EVENT_KEY, SOLANA_EVENT_KEY
+from wallet_flows.sources.schemas import EVM_EVENT_KEY, SCHEMAS, SOLANA_EVENT_KEY
 from wallet_flows.sources.tables import read_table, table_path
-from wallet_flows.specs import load_pnl_bands, load_token_specs, spec_validation, to_utc
+from wallet_flows.specs import ETHEREUM, SOLANA, load_pnl_bands, load_token_specs, spec_validation, to_utc
 from wallet_flows.storage import files_signature, fingerprint, job_dir, path_exists
 from wallet_flows.functions.local import local_frame
 
@@ -39,13 +39,26 @@ def _specs(spark, tables_dir, tokens):
     return load_token_specs(read_table(spark, tables_dir, "token_specs"), tokens)
 
 
-def _transfers(spark, tables_dir):
-    return read_table(spark, tables_dir, "evm_transfers"), read_table(spark, tables_dir, "solana_transfers")
+def _transfers(spark, tables_dir, specs, clean_dir=None):
+    """Both chains' transfers; a chain that no spec tracks is empty, and its table is not opened.
 
+    clean_dir holds the outputs of the ingest jobs, ``evm_transfers`` and ``solana_transfers``: they have one
+    row per event, and so are read without the delivery time by which repeats would be collapsed.
+    """
+
+    def read(name, chain):
+        if all(s.chain_name != chain for s in specs):
+            return local_frame(spark, [], SCHEMAS[name])
+        if clean_dir:
+            return ingest.read_day_table(spark, f"{clean_dir}/{name}/table", SCHEMAS[name]).drop("ingested_at")
+        return read_table(spark, tables_dir, name)
+
+    return read("evm_transfers", ETHEREUM), read("solana_transfers", SOLANA)
 
-def _ledger(spark, tables_dir, as_of, tokens, exclude_zero=True):
+
+def _ledger(spark, tables_dir, as_of, tokens, exclude_zero=True, clean_dir=None):
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs, clean_dir)
     return reports.ledger_of(evm, sol, specs, to_utc(as_of), exclude_zero=exclude_zero), specs
 
 
@@ -87,8 +100,10 @@ def solana_signed_flows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     )
 
 
-def daily_ledger(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
-    return _ledger(spark, tables_dir, as_of, tokens)[0]
+def daily_ledger(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None, clean_dir: str | None = None
+) -> DataFrame:
+    return _ledger(spark, tables_dir, as_of, tokens, clean_dir=clean_dir)[0]
 
 
 def daily_net_flow(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
@@ -125,7 +140,7 @@ def running_cost_basis(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 def _pool_eligible(spark, tables_dir, as_of, tokens):
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     return reports.pool_eligible(evm, sol, specs, to_utc(as_of)), specs
 
 
@@ -182,7 +197,7 @@ def price_coverage_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
 
 def _cohort(spark, tables_dir, as_of, tokens, approx=False):
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     eligible, threshold = reports.cohort(evm, sol, specs, to_utc(as_of), approx=approx)
     return eligible, threshold, specs
 
@@ -208,7 +223,7 @@ def cohort_candidates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 def cohort_flow_trend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
     """Per token and day, what the accumulator cohort bought, sold and held to date."""
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     return reports.cohort_flow_trend(evm, sol, specs, to_utc(as_of))
 
 
@@ -220,7 +235,7 @@ def candidate_counterparties(
 
     eligible, threshold, specs = _cohort(spark, tables_dir, as_of, tokens)
     candidates = cohorts.cohort_candidates(eligible, threshold, specs)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     as_of = to_utc(as_of)
     keys = ["token_symbol", "chain_name"]
     evm_in = scans.evm_transfer_scan(evm, specs, as_of).filter(F.col("to").isNotNull()).select(
@@ -234,7 +249,7 @@ def candidate_counterparties(
 
 def unrealized_pnl(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     return reports.valued_cohort(evm, sol, read_table(spark, tables_dir, "prices"), specs, to_utc(as_of))
 
 
@@ -245,7 +260,7 @@ def top_positions(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tok
 def pnl_buckets(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
     specs = _specs(spark, tables_dir, tokens)
     bands = load_pnl_bands(read_table(spark, tables_dir, "pnl_bands"))
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     return reports.bucketed_cohort(evm, sol, read_table(spark, tables_dir, "prices"), specs, bands, to_utc(as_of))
 
 
@@ -271,11 +286,12 @@ def net_flow_tiers(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, to
 
 
 def candidate_pool_report(
-    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=POOL_TOKENS, approx: bool = False
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=POOL_TOKENS, approx: bool = False,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Per token and day, size and flow of the pool of top accumulators, with prices and moving p80."""
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs, clean_dir)
     return reports.candidate_pool_report(
         evm, sol, read_table(spark, tables_dir, "prices"), specs, to_utc(as_of), approx=approx
     )
@@ -290,11 +306,12 @@ def approx_candidate_pool_report(spark: SparkSession, tables_dir: str, as_of=DEF
 
 
 def cost_basis_report(
-    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=COST_BASIS_TOKENS, n: int = 300
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=COST_BASIS_TOKENS, n: int = 300,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """The n accumulators per token with the largest estimated position cost."""
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs, clean_dir)
     return reports.cost_basis_report(evm, sol, read_table(spark, tables_dir, "prices"), specs, to_utc(as_of), n=n)
 
 
@@ -303,11 +320,12 @@ def cross_chain_cost_basis_report(spark: SparkSession, tables_dir: str, as_of=DE
 
 
 def cost_basis_audit_report(
-    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=COST_BASIS_TOKENS
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=COST_BASIS_TOKENS,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Day-by-day build-up of position and running buy price of every address above the floor."""
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs, clean_dir)
     return reports.cost_basis_audit_report(evm, sol, specs, to_utc(as_of))
 
 
@@ -316,12 +334,13 @@ def cross_chain_audit_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT
 
 
 def pnl_snapshot_report(
-    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=COST_BASIS_TOKENS, approx: bool = False
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=COST_BASIS_TOKENS, approx: bool = False,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Distribution of the cohort over the PnL bands, five rows per token."""
     specs = _specs(spark, tables_dir, tokens)
     bands = load_pnl_bands(read_table(spark, tables_dir, "pnl_bands"))
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs, clean_dir)
     return reports.pnl_snapshot_report(
         evm, sol, read_table(spark, tables_dir, "prices"), specs, bands, to_utc(as_of), approx=approx
     )
@@ -338,7 +357,7 @@ def approx_pnl_snapshot_report(spark: SparkSession, tables_dir: str, as_of=DEFAU
 def token_kpi_overview(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
     """Per token, the headline numbers: cohort size, cost, value, PnL and win rate, and the last pool day."""
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     return reports.token_kpi_overview(evm, sol, read_table(spark, tables_dir, "prices"), specs, to_utc(as_of))
 
 
@@ -374,7 +393,7 @@ def price_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transfer table and block day: deliveries, events, repeats, corrections, late and unpriced rows."""
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = read_table(spark, tables_dir, "evm_transfers"), read_table(spark, tables_dir, "solana_transfers")
     return quality.delivery_quality(evm, list(EVM_EVENT_KEY), "evm").unionByName(
         quality.delivery_quality(sol, list(SOLANA_EVENT_KEY), "solana")
     )
@@ -387,7 +406,7 @@ def ledger_reconciliation(
     from wallet_flows.storage import materialize
 
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     as_of = to_utc(as_of)
     evm_scan = scans.evm_transfer_scan(evm, specs, as_of)
     sol_scan = scans.solana_transfer_scan(sol, specs, as_of)
@@ -418,7 +437,7 @@ def daily_ledger_backfill(
 ) -> DataFrame:
     """The ledger of all history up to as_of, written per day and resumable after a stop."""
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     out = _out(spark, "daily_ledger_backfill", tables_dir, out_dir, to_utc(as_of), [s.token_symbol for s in specs])
     return backfill.backfill_ledger(
         spark, evm, sol, specs, to_utc(as_of), f"{out}/ledger", f"{out}/progress"
@@ -435,7 +454,7 @@ def daily_ledger_upsert(
 ) -> DataFrame:
     """Ledger of deliveries up to first_cut, then the deliveries up to second_cut merged into it."""
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     t1, t2 = ts_lit(first_cut), ts_lit(second_cut)
     out = _out(spark, "daily_ledger_upsert", tables_dir, out_dir, to_utc(first_cut), to_utc(second_cut),
                [s.token_symbol for s in specs])
@@ -496,7 +515,7 @@ def candidate_pool_history(
         "run_date": T.DateType(), "token_symbol": T.StringType(), "chain_name": T.StringType(), "d": T.DateType(),
         "eligible_address_count": T.LongType(), "candidate_count_daily": T.LongType()})
     specs = _specs(spark, tables_dir, tokens)
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     prices_df = read_table(spark, tables_dir, "prices")
     shared = _lazy_shared(evm, sol, specs, [_run_instant(d) for d in run_dates])
     result = run_history(
@@ -536,7 +555,7 @@ def pnl_snapshot_history(
         "address_count": T.LongType(), "group_win_rate_pct_100": T.LongType()})
     specs = _specs(spark, tables_dir, tokens)
     bands = load_pnl_bands(read_table(spark, tables_dir, "pnl_bands"))
-    evm, sol = _transfers(spark, tables_dir)
+    evm, sol = _transfers(spark, tables_dir, specs)
     prices_df = read_table(spark, tables_dir, "prices")
     shared = _lazy_shared(evm, sol, specs, [_run_instant(d) for d in run_dates])
     result = run_history(

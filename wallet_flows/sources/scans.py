@@ -15,7 +15,6 @@ events in the window while letting the filter reach the scan.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,14 +78,25 @@ def _window(spec: TokenSpec, as_of: datetime | None, with_lookback: bool):
     return start, end
 
 
-def _time_predicate(ts: Column, day: Column, start, end) -> Column:
-    """start <= ts <= end, plus a day-level bound one day wider for partition pruning."""
-    conds = []
-    if start is not None:
-        conds += [ts >= ts_lit(start), day >= F.lit(start.date() - timedelta(days=1))]
-    if end is not None:
-        conds += [ts <= ts_lit(end), day <= F.lit(end.date() + timedelta(days=1))]
-    return reduce(lambda a, b: a & b, conds, F.lit(True))
+def _pushed(asset: Column, assets: list, windows: list) -> Column:
+    """A filter for the scan: one of the assets, within the widest of the (start, end) windows.
+
+    Its size does not grow with a condition per spec; the join with the specs then applies each one's own
+    window. The bounds on the day are one day wider and prune the partitions of a day-partitioned table.
+    """
+    ts, day = F.col("block_time"), F.col("block_date")
+    starts, ends = zip(*windows)
+    wanted = asset.isin(sorted(set(assets)))
+    if None not in starts:
+        wanted &= (ts >= ts_lit(min(starts))) & (day >= F.lit(min(starts).date() - timedelta(days=1)))
+    if None not in ends:
+        wanted &= (ts <= ts_lit(max(ends))) & (day <= F.lit(max(ends).date() + timedelta(days=1)))
+    return wanted
+
+
+def _delivery_time(transfers: DataFrame, dedupe: bool) -> list[str]:
+    """The column that orders repeated deliveries; a clean table, one row per event, has none."""
+    return ["ingested_at"] if dedupe and "ingested_at" in transfers.columns else []
 
 
 def _spec_windows(spark, specs, as_of, with_lookback, asset_type):
@@ -134,21 +144,18 @@ def evm_transfer_scan(
     evm = [s for s in specs if s.chain_name == ETHEREUM]
     if not evm:
         return local_frame(spark, [], EVM_SCAN)
-    per_spec = []
-    for s in evm:
-        start, end = _window(s, as_of, with_lookback)
-        per_spec.append(
-            (F.col("contract_address") == F.lit(s.contract_bytes))
-            & _time_predicate(F.col("block_time"), F.col("block_date"), start, end)
-        )
-    pushed = (F.col("blockchain") == F.lit(ETHEREUM)) & reduce(lambda a, b: a | b, per_spec)
+    windows = [_window(s, as_of, with_lookback) for s in evm]
+    pushed = (F.col("blockchain") == F.lit(ETHEREUM)) & _pushed(
+        F.col("contract_address"), [s.contract_bytes for s in evm], windows
+    )
+    delivered = _delivery_time(transfers, dedupe)
     rows = transfers.filter(pushed).select(
-        *EVM_EVENT_KEY, "contract_address", "block_time", "from", "to", "amount", "amount_usd", "ingested_at"
+        *EVM_EVENT_KEY, "contract_address", "block_time", "from", "to", "amount", "amount_usd", *delivered
     )
     tagged = _tag(rows, _spec_windows(spark, evm, as_of, with_lookback, "binary"), "contract_address").select(
-        "token_symbol", "chain_name", *EVM_EVENT_KEY, "block_time", "from", "to", "amount", "amount_usd", "ingested_at"
+        "token_symbol", "chain_name", *EVM_EVENT_KEY, "block_time", "from", "to", "amount", "amount_usd", *delivered
     )
-    if dedupe:
+    if delivered:
         tagged = latest_delivery(tagged, ["token_symbol", *EVM_EVENT_KEY])
     return tagged.select(
         "token_symbol",
@@ -180,14 +187,10 @@ def solana_transfer_scan(
     sol = [s for s in specs if s.chain_name == SOLANA]
     if not sol:
         return local_frame(spark, [], SOLANA_SCAN)
-    per_spec = []
-    for s in sol:
-        start, end = _window(s, as_of, with_lookback)
-        per_spec.append(
-            (F.col("token_mint_address") == F.lit(s.sol_mint))
-            & _time_predicate(F.col("block_time"), F.col("block_date"), start, end)
-        )
-    rows = transfers.filter(reduce(lambda a, b: a | b, per_spec)).select(
+    windows = [_window(s, as_of, with_lookback) for s in sol]
+    pushed = _pushed(F.col("token_mint_address"), [s.sol_mint for s in sol], windows)
+    delivered = _delivery_time(transfers, dedupe)
+    rows = transfers.filter(pushed).select(
         *SOLANA_EVENT_KEY,
         "token_mint_address",
         "block_time",
@@ -195,13 +198,13 @@ def solana_transfer_scan(
         "to_owner",
         "amount",
         "amount_usd",
-        "ingested_at",
+        *delivered,
     )
     tagged = _tag(rows, _spec_windows(spark, sol, as_of, with_lookback, "string"), "token_mint_address").select(
         "token_symbol", "chain_name", *SOLANA_EVENT_KEY, "block_time", "from_owner", "to_owner", "amount", "amount_usd",
-        "ingested_at",
+        *delivered,
     )
-    if dedupe:
+    if delivered:
         tagged = latest_delivery(tagged, ["token_symbol", *SOLANA_EVENT_KEY])
     return tagged.select(
         "token_symbol",

@@ -112,8 +112,9 @@ def _collect_config(df: DataFrame, what: str) -> list:
 def load_token_specs(token_specs: DataFrame, tokens: list[str] | tuple[str, ...] | None = None) -> list[TokenSpec]:
     """Read the parameter table into TokenSpec values.
 
-    With an explicit token list, every named token must exist and be valid.
-    Without one, all valid rows are used and malformed rows are skipped.
+    With an explicit token list, every named token must exist and be valid, and other rows
+    do not matter. Without one, every row is used, so one malformed row fails the run instead
+    of silently taking its token out of the reports.
     """
     specs = []
     for r in _collect_config(token_specs, "token_specs"):
@@ -130,11 +131,9 @@ def load_token_specs(token_specs: DataFrame, tokens: list[str] | tuple[str, ...]
                 min_net_flow_usd=float(floor) if floor is not None else None,
             )
         )
-    if tokens is None:
-        return sorted((s for s in specs if s.is_valid), key=lambda s: s.token_symbol)
     by_symbol = {s.token_symbol: s for s in specs}
     chosen = []
-    for t in tokens:
+    for t in sorted(by_symbol) if tokens is None else tokens:
         if t not in by_symbol:
             raise InvalidSpecError(f"token {t!r} is not in token_specs")
         if not by_symbol[t].is_valid:
