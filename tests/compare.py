@@ -7,7 +7,8 @@ from datetime import datetime
 
 import duckdb
 
-TABLES = ("evm_transfers", "solana_transfers", "prices", "token_specs", "pnl_bands")
+TABLES = ("evm_transfers", "solana_transfers", "prices", "token_specs", "pnl_bands", "address_owners", "address_labels",
+          "token_families")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -192,6 +192,38 @@ DAILY_CANDIDATES_SQL = with_ctes(None, "SELECT * FROM daily_candidates")
 ELIGIBLE_HOLDERS_SQL = with_ctes(None, "SELECT * FROM holders")
 COHORT_THRESHOLD_SQL = with_ctes(None, "SELECT * FROM cohort_threshold")
 COHORT_CANDIDATES_SQL = with_ctes(None, "SELECT * FROM cohort_candidates")
+_LEDGER_KEY = "CASE WHEN blockchain = 'ethereum' THEN lower(address_key) ELSE address_key END"
+WALLET_ONLY_COHORT_SQL = with_ctes(
+    None,
+    f"""SELECT token_symbol, chain_name, address_key, excluded_as, net_flow_usd, wallet_p80_net_flow_usd, in_cohort, in_wallet_cohort
+FROM (
+  SELECT *, net_flow_usd >= min_net_flow_usd AND net_flow_usd >= p80 AS in_cohort,
+         coalesce(excluded_as IS NULL AND net_flow_usd >= min_net_flow_usd AND net_flow_usd >= wallet_p80_net_flow_usd, false)
+           AS in_wallet_cohort
+  FROM (
+    SELECT h.*, s.min_net_flow_usd, t.p80_net_flow_usd AS p80,
+           max(CASE WHEN h.excluded_as IS NULL AND h.rn = ceil(0.8 * h.n) THEN h.net_flow_usd END)
+             OVER (PARTITION BY h.token_symbol) AS wallet_p80_net_flow_usd
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY token_symbol, excluded_as IS NULL ORDER BY net_flow_usd) AS rn,
+             count(*) OVER (PARTITION BY token_symbol, excluded_as IS NULL) AS n
+      FROM holders LEFT JOIN (
+        SELECT blockchain AS chain_name, {_LEDGER_KEY} AS address_key, min(category) AS excluded_as FROM address_labels
+        WHERE category IN ('exchange', 'contract', 'bridge') GROUP BY ALL
+      ) USING (chain_name, address_key)
+    ) h JOIN cohort_threshold t USING (token_symbol) JOIN specs s USING (token_symbol)
+  )
+) WHERE in_cohort OR in_wallet_cohort""",
+)
+CROSS_CHAIN_COHORT_OVERLAP_SQL = with_ctes(
+    None,
+    f"""SELECT family, owner_id, token_symbol, chain_name, address_key, net_flow_usd,
+       sum(net_flow_usd) OVER (PARTITION BY family, owner_id) AS owner_net_flow_usd
+FROM cohort_candidates JOIN token_families USING (token_symbol) JOIN (
+  SELECT DISTINCT blockchain AS chain_name, {_LEDGER_KEY} AS address_key, owner_id FROM address_owners
+) USING (chain_name, address_key)
+QUALIFY count(DISTINCT chain_name) OVER (PARTITION BY family, owner_id) = 2""",
+)
 LATEST_PRICE_SQL = with_ctes(None, "SELECT * FROM latest_price")
 UNREALIZED_PNL_SQL = with_ctes(None, f"SELECT {UNREALIZED_PNL_COLUMNS} FROM unrealized_pnl")
 
@@ -653,6 +685,8 @@ QUERIES = {
     "eligible_holders": ELIGIBLE_HOLDERS_SQL,
     "cohort_threshold": COHORT_THRESHOLD_SQL,
     "cohort_candidates": COHORT_CANDIDATES_SQL,
+    "wallet_only_cohort": WALLET_ONLY_COHORT_SQL,
+    "cross_chain_cohort_overlap": CROSS_CHAIN_COHORT_OVERLAP_SQL,
     "unrealized_pnl": UNREALIZED_PNL_SQL,
     "top_positions": TOP_POSITIONS_SQL,
     "pnl_buckets": PNL_BUCKETS_SQL,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wallet_flows.functions.columns import ts_lit
-from wallet_flows.operators import cohorts, flows, ledger, prices, quality, running, valuation
+from wallet_flows.operators import cohorts, flows, ledger, owners, prices, quality, running, valuation
 from wallet_flows.plans import backfill, reports
 from wallet_flows.plans.history import run_history
 from wallet_flows.plans.shared_ledger import SharedLedger
@@ -220,6 +220,21 @@ def cohort_candidates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return cohorts.cohort_candidates(eligible, threshold, specs)
 
 
+def wallet_only_cohort(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
+    """The cohort rebuilt without exchanges, contracts and bridges: which addresses leave, stay and enter."""
+    eligible, threshold, specs = _cohort(spark, tables_dir, as_of, tokens)
+    return owners.wallet_only_cohort(eligible, threshold, read_table(spark, tables_dir, "address_labels"), specs)
+
+
+def cross_chain_cohort_overlap(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
+    """Owners who accumulate tokens of one family on both chains, with their candidate addresses."""
+    return owners.cross_chain_overlap(
+        cohort_candidates(spark, tables_dir, as_of, tokens),
+        read_table(spark, tables_dir, "address_owners"),
+        read_table(spark, tables_dir, "token_families"),
+    )
+
+
 def cohort_flow_trend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, tokens=None) -> DataFrame:
     """Per token and day, what the accumulator cohort bought, sold and held to date."""
     specs = _specs(spark, tables_dir, tokens)

@@ -75,12 +75,23 @@ PNL_BANDS = T.StructType(
     ]
 )
 
+def _links(*columns: T.StructField) -> T.StructType:
+    return T.StructType([T.StructField("address_key", T.StringType()), T.StructField("blockchain", T.StringType()), *columns])
+
+
+ADDRESS_OWNERS = _links(T.StructField("owner_id", T.LongType()))
+ADDRESS_LABELS = _links(T.StructField("category", T.StringType()), T.StructField("label", T.StringType()))
+TOKEN_FAMILIES = T.StructType([T.StructField("token_symbol", T.StringType()), T.StructField("family", T.StringType())])
+
 SCHEMAS = {
     "evm_transfers": EVM_TRANSFERS,
     "solana_transfers": SOLANA_TRANSFERS,
     "prices": PRICES,
     "token_specs": TOKEN_SPECS,
     "pnl_bands": PNL_BANDS,
+    "address_owners": ADDRESS_OWNERS,
+    "address_labels": ADDRESS_LABELS,
+    "token_families": TOKEN_FAMILIES,
 }
 
 # The signed-leg frame every flow operator produces.
