@@ -1,7 +1,8 @@
 """Turns a folder's ``documents`` into packed training sequences, in five stages.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written as Parquet and read
-back as the next stage's documents. All but the last keep the columns of ``documents``.
+back as the next stage's documents. All but the last keep the columns of ``documents``; the source mix adds
+one, the number of the stretch that a document is in.
 """
 
 from __future__ import annotations
@@ -38,13 +39,13 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Brings the documents into an order in which every stretch keeps the sources' weights."""
-    return mixing.mix(docs, mixing.tempered_weights(docs))
+    return mixing.mix(docs, mixing.tempered_weights(docs), stretch_slots=mixing.STRETCH_SLOTS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs similar documents into sequences, within each file of the mix, so that the mix stays."""
+    """Packs similar documents into sequences, within each stretch of the mix, so that the mix stays."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(docs, ranks, first_by=[F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1)])
+    return packing.pack(docs, ranks, first_by=[F.col(docs.columns[-1])])
 
 
 STAGES = [

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 
+import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -67,6 +68,17 @@ def test_mix_stays_within_a_block(spark):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
 
 
+def test_packing_keeps_the_weights_of_every_stretch(spark, tmp_path):
+    # Two sources whose texts lie far apart on the curve, 10 million characters in 500 documents.
+    text = F.when(F.col("id") % 2 == 0, F.repeat(F.lit("aaa b "), 3334)).otherwise(F.repeat(F.lit("9 - 77"), 3334))
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), text.alias("text"), (F.col("id") % 2).cast("string").alias("source"))
+    corpus_pipeline.mixed_sources(spark, docs, "").write.parquet(f"{tmp_path}/mix")
+    pieces = corpus_pipeline.packed(spark, spark.read.parquet(f"{tmp_path}/mix"), "").filter("start = 0")
+    order = [r["doc_id"] % 2 for r in pieces.select("doc_id", "sequence_id", "offset").orderBy("sequence_id", "offset").collect()]
+    assert len(order) == 2000
+    assert all(0.3 < np.mean(order[k : k + 500]) < 0.7 for k in range(0, 2000, 500))
+
+
 def test_similar_groups_match_brute_force(spark):
     base = prose(300, 5).split()
     rows = [(100 + k, " ".join([*base[: 10 * k], "new", *base[10 * k :]]), "a") for k in range(12)]

@@ -32,6 +32,8 @@ from wallet_flows.llm.columns import free_name
 ROUND_SLOTS = 1_000
 # Text volume of a block, in characters.
 BLOCK_CHARS = 200_000
+# Slots of a stretch, the part of the mix within which later steps may reorder documents.
+STRETCH_SLOTS = 50
 # Sources up to which their table of a row each is broadcast; beyond it, Spark chooses the join.
 BROADCAST_SOURCES = 100_000
 
@@ -109,9 +111,15 @@ def schedule(
     )
 
 
-def mix(docs: DataFrame, weights: dict[str | None, float], id_col: str = "doc_id", **options) -> DataFrame:
-    """docs in training order: partitions, and the rows within them, follow the schedule."""
+def mix(docs: DataFrame, weights: dict[str | None, float], id_col: str = "doc_id", stretch_slots: int | None = None, **options) -> DataFrame:
+    """docs in training order: partitions, and the rows within them, follow the schedule.
+
+    With ``stretch_slots``, a last column numbers the stretches of so many slots, each of which keeps the weights.
+    """
     planned = schedule(docs, weights, id_col=id_col, **options)
     block, slot = planned.columns[-2:]
     order = [F.col(slot), F.xxhash64(F.lit("order"), id_col)]
-    return planned.repartitionByRange(*order).sortWithinPartitions(*order).drop(block, slot)
+    mixed = planned.repartitionByRange(*order).sortWithinPartitions(*order)
+    if stretch_slots:
+        mixed = mixed.withColumn(free_name(docs, "stretch"), F.expr(f"{slot} div {stretch_slots}"))
+    return mixed.drop(block, slot)
