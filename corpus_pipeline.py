@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallet_flows.llm import jaccard, mixing, packing, quality, secrets
-from wallet_flows.llm.columns import free_name
 from wallet_flows.storage import ensure_checkpoint_dir
 
 
@@ -24,12 +23,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, and one row of it."""
-    groups = jaccard.similar_groups(docs)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    row = free_name(docs, "row")
-    kept = docs.join(first, docs["doc_id"] == first["_first"], "left_semi")
-    return kept.groupBy("doc_id").agg(F.first(F.struct(*docs.columns)).alias(row)).select(f"{row}.*")
+    """Keeps one document of each group of near duplicates, that with the smallest id."""
+    return jaccard.one_per_group(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

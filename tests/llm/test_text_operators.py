@@ -102,6 +102,17 @@ def test_similar_groups_match_brute_force(spark):
     assert similar_groups(table(spark, rows).limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    a, b, c, d, e = (prose(60, 600 + k) for k in range(5))
+    # Null ids with and without a partner, and one id with two texts.
+    rows = [(None, a, "a"), (None, b, "a"), (None, b, "a"), (None, c, "a"), (7, c, "a"), (9, c, "a"), (8, d, "a"), (8, d, "a"), (8, e, "a")]
+    docs = table(spark, ODD[:4] + rows)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str)
+    assert found == sorted([(1, None), (2, ""), (3, " \n "), (None, a), (None, b), (7, c), (8, d), (8, e)], key=str)
+
+
 def test_packing_keeps_every_token_once(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = [(k, prose(20 * k + 1, k), "a") for k in range(10, 30)] + [(1, None, "a"), (2, "", "a"), (50, "  é\n\n x  ", "a")]

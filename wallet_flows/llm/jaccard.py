@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallet_flows.llm.graph import connected_components
@@ -59,7 +59,7 @@ def _summaries(words: int):
                 sizes.append(len(shingles))
                 names.append(digest(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())], ["doc_id", "n", "node"]
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())], ["key", "n", "node"]
             )
 
     return run
@@ -316,6 +316,19 @@ def _links(docs: DataFrame, text_col: str, words: int, percent: int, n_shingles:
     return near.union(tasks.groupBy("block", "i", "j").applyInArrow(_search(percent), "a long, b long"))
 
 
+def _groups(docs: DataFrame, key: Column, text_col: str, words: int, percent: int) -> DataFrame:
+    """(key, n, first) per document: ``first`` is the smallest key that links lead to, or null if the text has no words."""
+    keyed = docs.select(key.alias("key"), text_col)
+    sets = materialize(keyed.mapInArrow(_summaries(words), f"key {keyed.schema['key'].dataType.simpleString()}, n long, node long"))
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    parts = connected_components(_links(docs, text_col, words, percent, total))
+    firsts = sets.filter("node is not null").groupBy("node").agg(F.min("key").alias("least"))
+    joined = firsts.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = joined.groupBy("component").agg(F.min("least").alias("first"))
+    named = joined.join(smallest, "component").select("node", "first")
+    return sets.join(named, "node", "left").select("key", "n", "first")
+
+
 def similar_groups(
     docs: DataFrame,
     words: int = WORDS,
@@ -324,15 +337,26 @@ def similar_groups(
     text_col: str = "text",
 ) -> DataFrame:
     """Per document its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-    sets = materialize(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(_summaries(words), "doc_id long, n long, node long")
-    )
-    total = sets.agg(F.sum("n")).first()[0] or 0
-    parts = connected_components(_links(docs, text_col, words, min_percent, total))
-    firsts = sets.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-    joined = firsts.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = joined.join(smallest, "component").select("node", "component_id")
-    return sets.join(named, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    return _groups(docs, F.col(id_col).cast("long"), text_col, words, min_percent).select(
+        F.col("key").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("first", "key").alias("component_id")
     )
+
+
+def one_per_group(
+    docs: DataFrame,
+    words: int = WORDS,
+    min_percent: int = MIN_PERCENT,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """docs with one document of each group: that with the smallest id, or one without an id if no other is there.
+
+    Groups are of texts, so different texts under one id, or without an id, all stay. Of texts without
+    words, only rows that repeat both id and text go.
+    """
+    row_id = F.col(id_col).cast("long")
+    key = F.struct(row_id.isNull().alias("no_id"), F.coalesce(row_id, F.lit(0)).alias("id"), F.xxhash64(text_col).alias("text"))
+    groups = _groups(docs, key, text_col, words, min_percent)
+    first = groups.filter(F.coalesce("first", "key") == F.col("key")).select(F.col("key").alias("_first")).distinct()
+    kept = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).join(first, F.col("key") == F.col("_first"), "left_semi")
+    return kept.groupBy("key").agg(F.first("row").alias("row")).select("row.*")
