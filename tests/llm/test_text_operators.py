@@ -188,6 +188,16 @@ def test_repeated_passages_survive_insertions(spark):
     assert left[10] == rows[0][1] and left[20] == rows[4][1] and len(left[11]) < len(rows[1][1]) - 300
 
 
+def test_repeated_passages_have_exact_ends(spark):
+    rows = []
+    for k in range(300):
+        shared = prose(51, 1000 + k)[: 200 + k]
+        rows += [(2 * k, f"{prose(30, 2000 + k)} <{shared}>", "a"), (2 * k + 1, f"{prose(20, 3000 + k)} [{shared}] {prose(9, 4000 + k)}", "a")]
+    texts = {i: text for i, text, _ in rows}
+    found = {r["doc_id"]: (r["first_doc_id"], texts[r["doc_id"]][r["start"] : r["end"]]) for r in passages.repeated_passages(table(spark, rows)).collect()}
+    assert found == {2 * k + 1: (2 * k, prose(51, 1000 + k)[: 200 + k]) for k in range(300)}
+
+
 def test_one_word_over_and_over_is_a_repeated_passage(spark):
     rows = [(2 * k + more, f"{prose(20, 300 + 2 * k + more)} " + f"{WORDS[k][: 3 + k % 4]} " * (200 + 70 * more), "a") for k in range(12) for more in (0, 1)]
     spans = passages.repeated_passages(table(spark, rows)).collect()

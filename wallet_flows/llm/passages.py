@@ -1,22 +1,28 @@
 """Finds passages that repeat across documents, and cuts all but their first occurrence.
 
-Texts are cut where a rolling gear hash of the last 32 bytes meets a condition, so
-the cuts follow the content: an insertion moves only the chunks it touches. Chunks are
-compared by digest. A run of neighbouring chunks that all occur in an earlier document is
-a repeated passage if it is long enough; shorter common phrases stay.
-
-A digest's documents are reduced to the first one in partial aggregates before any
+Every stretch of ``least_chars`` characters has a rolling hash. A stretch is compared if its hash is the
+smallest of NEAR_CHARS neighbouring ones, a choice that follows the content alone, so two documents that share
+a passage of least_chars + NEAR_CHARS - 1 characters or more compare the same stretch of it. Each
+stretch is traced to the first document that has it. Stretches that lie in the same
+order and at the same distances in both documents join into one passage, which is then
+extended to its exact ends by comparing the characters around it. A passage is thus
+one unbroken piece of the document that it is traced to.
+
+A stretch's documents are reduced to the first one in partial aggregates before any
 shuffle, and the join back may be split where a passage is in very many documents.
 
-Cases: null and empty texts have no chunks. Copies of a document are repeated passages
-from end to end, apart from the copy with the smallest id. Rows that share an id are
+Cases: null and empty texts, and those shorter than a passage, have none. Copies of a document are
+repeated passages from end to end, apart from the copy with the smallest id. A passage whose parts are in different
+earlier documents gives a row for each, which may overlap. Where a text repeats itself without a break, such as one word over
+and over, what goes beyond the earlier document's run is no part of the passage. Rows that share an id are
 one document. Rows with a null id are not searched. An empty table has no passages.
 Columns of other names are left alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,126 +30,138 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallet_flows.llm.columns import cut_spans
-from wallet_flows.llm.shingles import mix64
+from wallet_flows.llm.shingles import mix64, powers_to
+from wallet_flows.storage import materialize
 
-# Mean bytes between cuts, bytes of the shortest chunk compared and of the longest usual one,
-# and characters of the shortest passage reported.
-MEAN_BYTES = 24
-LEAST_BYTES = 12
-MOST_BYTES = 256
+# Characters of the shortest passage reported, and neighbouring stretches of which one is compared.
 LEAST_CHARS = 140
+NEAR_CHARS = 48
 
-_GEAR = np.random.default_rng(32).integers(0, 1 << 32, 256, np.uint32)
-_DIGEST = np.random.default_rng(33).integers(0, 1 << 64, 256, np.uint64)
+_CODE = mix64(np.arange(1, 0x110001, dtype=np.uint64))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def gear_hash(raw: np.ndarray) -> np.ndarray:
-    """At each byte, the hash of it and the 31 before: each step doubles the hash and adds the byte's gear."""
-    hashes = _GEAR[raw]
-    for width in (1, 2, 4, 8, 16):
-        longer = hashes.copy()
-        longer[width:] += hashes[:-width] << np.uint32(width)
-        hashes = longer
-    return hashes
-
-
-def _cuts_at_lowest(hashes: np.ndarray, start: int, end: int) -> list[int]:
-    """Cuts after the smallest recurring hash of a stretch, or else its smallest, LEAST_BYTES or more apart."""
-    own = hashes[start + 31 : end - 1]
-    values, counts = np.unique(own, return_counts=True)
-    lowest = values[np.argmax(counts > 1)]
-    first, *others = (np.flatnonzero(own == lowest) + start + 32).tolist()
-    cuts = [first]
-    for at in others:
-        if at - cuts[-1] >= LEAST_BYTES:
-            cuts.append(at)
-    return cuts
-
-
-def edges_of(raw: np.ndarray) -> np.ndarray:
-    """Where chunks begin and end.
-
-    Text that repeats itself, such as one word over and over, has a cut in every period or in none.
-    Where no chunk of a usual size comes for long, the smallest recurring hash sets the cuts instead.
-    """
-    hashes = gear_hash(raw)
-    cuts = np.flatnonzero(hashes < np.uint32((1 << 32) // MEAN_BYTES)) + 1
-    edges = np.unique(np.concatenate(([0], cuts, [len(raw)])))
-    sizes = np.diff(edges)
-    usual = np.flatnonzero((sizes >= LEAST_BYTES) & (sizes <= MOST_BYTES))
-    starts, ends = np.concatenate(([0], edges[usual + 1])), np.concatenate((edges[usual], [len(raw)]))
-    keep, added = np.ones(len(edges), bool), []
-    for k in np.flatnonzero(ends - starts > MOST_BYTES):
-        keep[np.searchsorted(edges, starts[k], "right") : np.searchsorted(edges, ends[k])] = False
-        added += _cuts_at_lowest(hashes, int(starts[k]), int(ends[k]))
-    return np.sort(np.concatenate((edges[keep], added))).astype(np.int64) if added else edges
-
+def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """pick over every window of some width."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = pick(values[:-step], values[step:]), done + step
+    return values
+
+
+def stretches(chars: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and digest of the stretches of a text, given as code points, that are compared."""
+    n = len(chars) - length + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    up, down = powers_to(len(chars) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_CODE[chars] * up[: len(chars)], dtype=np.uint64)))
+    digests = mix64((sums[length:] - sums[:-length]) * down[:n])
+    ranks, width = (digests >> np.uint64(32)).astype(np.uint32), min(NEAR_CHARS, n)
+    lowest = np.pad(_slide(ranks, width, np.minimum), width - 1)
+    starts = np.flatnonzero(_slide(lowest, width, np.maximum) == ranks)
+    digests = digests[starts]
+    # A stretch that overlaps an equal one is in text that repeats itself. It is told apart by its
+    # place in that run, so that the run's parts keep their order, and one in NEAR_CHARS characters is enough.
+    order = np.argsort(digests, kind="stable")
+    at, own = starts[order], digests[order]
+    new = np.concatenate(([True], (own[1:] != own[:-1]) | (np.diff(at) > length)))
+    if new.all():
+        return starts, digests
+    place = at - at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+    keep = new | (place // NEAR_CHARS != np.concatenate(([0], place[:-1])) // NEAR_CHARS)
+    return at[keep], np.where(place > 0, mix64(own + place.astype(np.uint64) * _ODD), own)[keep]
+
+
+STRETCHES = "digest long, doc_id long, start int"
+
+
+def _stretches_of(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def rows(held: list[tuple]) -> pa.RecordBatch:
+        kinds = {"digest": pa.int64(), "doc_id": pa.int64(), "start": pa.int32()}
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), k) for c, k in zip(zip(*held), kinds.values())], list(kinds))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held: list[tuple] = []
+            size = 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                chars = np.frombuffer((text.as_py() or "").encode("utf-32-le"), np.uint32)
+                starts, digests = stretches(chars, length)
+                if len(starts):
+                    held.append((digests.view(np.int64), np.full(len(starts), doc_id), starts))
+                    size += len(chars)
+                if size > 8 << 20:
+                    yield rows(held)
+                    held, size = [], 0
+            if held:
+                yield rows(held)
 
-def chunks(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and digest of each chunk of some bytes; together the chunks are the whole."""
-    edges = edges_of(raw)
-    starts, ends = edges[:-1], edges[1:]
-    # A digest sums the bytes' codes, each turned by its place in the chunk.
-    place = (np.arange(len(raw)) - np.repeat(starts, ends - starts)).astype(np.uint64)
-    codes = mix64(_DIGEST[raw] + place * _ODD)
-    return starts, ends, mix64(np.add.reduceat(codes, starts) + (ends - starts).astype(np.uint64))
+    return run
 
 
-# ``number`` counts the chunks of a document that are long enough to be compared.
-CHUNKS = "digest long, doc_id long, start int, end int, number int"
+def _shared_start(a: pa.Array, b: pa.Array) -> pa.Array:
+    """How many characters two strings have in common from their start."""
+    return pa.array([len(os.path.commonprefix(pair)) for pair in zip(a.to_pylist(), b.to_pylist())], pa.int32())
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [field.split()[0] for field in CHUNKS.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+def _extended(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """runs with start and end moved out as far as both documents agree.
 
-    def rows(held: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), k) for c, k in zip(zip(*held), kinds)], names)
-
-    for batch in batches:
-        held: list[tuple] = []
-        size = 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            raw = np.frombuffer(text.as_buffer() or b"", np.uint8) if text.is_valid else ()
-            if len(raw):
-                starts, ends, digests = chunks(raw)
-                # Continuation bytes are no characters of their own.
-                chars = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
-                keep = ends - starts >= LEAST_BYTES
-                n = int(keep.sum())
-                held.append(
-                    (digests[keep].view(np.int64), np.full(n, doc_id), chars[starts[keep]], chars[ends[keep]], np.arange(n))
-                )
-                size += len(raw)
-            if size > 8 << 20:
-                yield rows(held)
-                held, size = [], 0
-        if held:
-            yield rows(held)
+    The next compared stretch is less than NEAR_CHARS away, so no more characters than that can be missing.
+    """
+    places = runs.select("doc_id", "start", "end").union(runs.select("first_doc_id", "first_start", "first_end")).distinct()
+    reach = F.least("start", F.lit(NEAR_CHARS))
+    around = (
+        texts.join(places, "doc_id")
+        .select(
+            "doc_id", "start", "end",
+            F.reverse(F.substring("text", F.col("start") - reach + 1, reach)).alias("before"),
+            F.substring("text", F.col("end") + 1, F.lit(NEAR_CHARS)).alias("after"),
+        )
+        .groupBy("doc_id", "start", "end")
+        # Rows that share an id may have different texts; then the passage stays as it is.
+        .agg(*[F.when(F.min(c) == F.max(c), F.min(c)).otherwise("").alias(c) for c in ("before", "after")])
+    )
+    around = materialize(around)
+    shared = F.arrow_udf(_shared_start, "int")
+    first = around.toDF("first_doc_id", "first_start", "first_end", "first_before", "first_after")
+    return runs.join(around, ["doc_id", "start", "end"]).join(first, ["first_doc_id", "first_start", "first_end"]).select(
+        "doc_id",
+        (F.col("start") - shared("before", "first_before")).alias("start"),
+        (F.col("end") + shared("after", "first_after")).alias("end"),
+        "first_doc_id",
+    )
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS) -> DataFrame:
     """One row per passage that an earlier document has too: (doc_id, start, end, first_doc_id), in characters.
 
-    ``first_doc_id`` is the smallest id of a document that shares part of the passage.
+    ``first_doc_id`` is an earlier document that has the whole passage in one piece.
     """
-    pieces = (
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-        .filter("doc_id is not null")
-        .mapInArrow(_cut_texts, CHUNKS)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
+    pieces = texts.mapInArrow(_stretches_of(least_chars), STRETCHES)
+    firsts = (
+        pieces.groupBy("digest")
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.min_by("start", "doc_id").alias("first_start"))
+        .filter("first_doc_id < last")
+        .drop("last")
     )
-    firsts = pieces.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    repeats = pieces.join(firsts.drop("last"), "digest").filter("doc_id > first")
-    in_text = Window.partitionBy("doc_id").orderBy("number")
-    apart = F.coalesce(F.col("number") - F.lag("number").over(in_text) > 1, F.lit(True))
-    runs = repeats.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_text))
-    return (
-        runs.groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_doc_id"))
-        .filter(F.col("end") - F.col("start") >= least_chars)
-        .drop("run")
+    repeats = pieces.join(firsts, "digest").filter("doc_id > first_doc_id").withColumn("shift", F.col("start") - F.col("first_start"))
+    same = Window.partitionBy("doc_id", "first_doc_id", "shift").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(same) > least_chars, F.lit(True))
+    runs = (
+        repeats.withColumn("apart", apart.cast("int"))
+        .withColumn("run", F.sum("apart").over(same))
+        .groupBy("doc_id", "first_doc_id", "shift", "run")
+        .agg(F.min("start").alias("start"), (F.max("start") + least_chars).alias("end"))
+        .select("doc_id", "start", "end", "first_doc_id", (F.col("start") - F.col("shift")).alias("first_start"), (F.col("end") - F.col("shift")).alias("first_end"))
     )
+    found = _extended(texts, materialize(runs))
+    # A passage within another one of its document says nothing new.
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    return found.withColumn("reached", F.max("end").over(before)).filter("reached is null or end > reached").drop("reached")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -32,7 +32,7 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_to(n: int) -> np.ndarray:
+def powers_to(n: int) -> np.ndarray:
     """Powers of the base and of its inverse, kept for later calls."""
     global _powers
     if _powers.shape[1] < n:
@@ -47,7 +47,7 @@ def word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     word = np.concatenate(([False], ~_BLANK[raw], [False]))
     edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers_to(len(raw) + 1)
+    up, down = powers_to(len(raw) + 1)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[raw] * up[: len(raw)], dtype=np.uint64)))
     return starts, mix64((sums[ends] - sums[starts]) * down[starts])
 
