@@ -198,6 +198,15 @@ def test_repeated_passages_have_exact_ends(spark):
     assert found == {2 * k + 1: (2 * k, prose(51, 1000 + k)[: 200 + k]) for k in range(300)}
 
 
+def test_repeated_passages_lie_in_one_document(spark):
+    a, b, c = (prose(12, 5000 + k) for k in range(3))
+    # Documents 1 to 3 have a short part of the passage each, 4 and 5 have all of it.
+    rows = [(1, f"{prose(30, 11)} {a} {prose(30, 21)}", "a"), (2, f"{prose(30, 12)} {b} {prose(30, 22)}", "a"), (3, f"{prose(30, 13)} {c} {prose(30, 23)}", "a")]
+    rows += [(4, f"{prose(30, 14)} {a} {b} {c} {prose(30, 24)}", "a"), (5, f"{prose(30, 15)} {a} {b} {c} {prose(30, 25)}", "a")]
+    found = passages.repeated_passages(table(spark, rows)).collect()
+    assert [(r["doc_id"], r["first_doc_id"]) for r in found] == [(5, 4)]
+
+
 def test_one_word_over_and_over_is_a_repeated_passage(spark):
     rows = [(2 * k + more, f"{prose(20, 300 + 2 * k + more)} " + f"{WORDS[k][: 3 + k % 4]} " * (200 + 70 * more), "a") for k in range(12) for more in (0, 1)]
     spans = passages.repeated_passages(table(spark, rows)).collect()
