@@ -231,6 +231,15 @@ def test_private_data_patterns_and_model():
     assert private_data.model_spans(private_data.Tagger(), texts[:2]) == [[], []]
 
 
+def test_private_data_is_read_in_whole_words():
+    # A made-up address whose parts are longer than the reach of its at sign.
+    address = f"{'long.name.' * 9}x@{'localhost' * 5}"
+    for text in (address, f"some words before {address} and many words after it", f"{address} {'word ' * 20}{address}"):
+        parts = [text[a:b] for a, b in private_data.stretches(text)]
+        assert sum(part.count(address) for part in parts) == text.count(address)
+    assert private_data.stretches("no sign") == [] and private_data.stretches("a" * 50 + " 1") == [(0, 52)]
+
+
 def test_tagger_gradients():
     tagger, rng = private_data.Tagger(), np.random.default_rng(2)
     x, tags = rng.integers(0, private_data.N_CODES, (3, 6)), rng.integers(0, private_data.N_TAGS, (3, 6))

@@ -2,7 +2,7 @@
 
 Fixed patterns give the base spans. A character-level bidirectional LSTM with a CRF layer,
 trained in numpy from labelled spans, adds what looks alike but breaks a pattern. It reads
-the stretches around digits and at signs, which all four kinds have, in overlapping
+the stretches around digits and at signs, which all four kinds have, in whole words and overlapping
 windows; the scores of a stretch's windows are averaged and decoded as one, so no window
 border cuts or doubles a span.
 
@@ -36,6 +36,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
+_WORD_REST = re.compile(r"\S*")
 
 
 def _luhn(digits: str) -> bool:
@@ -200,11 +201,18 @@ class Tagger:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """The parts of a text within REACH of a digit or at sign."""
+    """The parts of a text within REACH of a digit or at sign, up to the ends of the words that they touch."""
     out: list[tuple[int, int]] = []
     for m in _SIGN.finditer(text):
+        last = out[-1][1] if out else 0
         start, end = max(0, m.start() - REACH), min(len(text), m.end() + REACH)
-        if out and start <= out[-1][1]:
+        if end <= last:
+            continue
+        if not text[end - 1].isspace():
+            end = _WORD_REST.match(text, end).end()
+        while start > last and not (text[start].isspace() or text[start - 1].isspace()):
+            start -= 1
+        if out and start <= last:
             out[-1] = (out[-1][0], end)
         else:
             out.append((start, end))
