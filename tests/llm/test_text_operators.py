@@ -178,6 +178,14 @@ def test_neighbours_reach_the_recall(spark):
     assert len(found) == 5 * len(queries) and hits >= 0.9 * len(found)
 
 
+def test_small_leaves_do_not_shorten_the_answer(spark):
+    # Three vectors lie opposite all others. Without a recall to reach, a walk starts with a single leaf.
+    rng = np.random.default_rng(0)
+    points = np.repeat([np.eye(8)[0], -np.eye(8)[0]], [300, 3], axis=0) + rng.normal(size=(303, 8)) * np.repeat([0.1, 0.001], [300, 3])[:, None]
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(vectors, F.col("id") >= 0, 5, recall=0.0).count() == 5 * 303
+
+
 def test_repeated_passages_survive_insertions(spark):
     shared = prose(80, 7)
     rows = [(k, f"{prose(40 + k, 100 + k)} {shared} {prose(30, 200 + k)}", "a") for k in range(10, 14)] + [(20, prose(300, 9), "a")]

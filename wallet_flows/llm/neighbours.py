@@ -3,7 +3,7 @@
 The tree is fitted on a bounded sample and every vector is put into its leaf. A query
 walks the tree best bin first: a priority queue holds the branches not yet taken, the
 nearest centre comes next, and leaves are visited until a number that is widened until
-sample queries reach the wanted recall. Spark then brings each query to its leaves and scores
+sample queries reach the wanted recall. A walk whose leaves hold too few vectors for an answer goes on. Spark then brings each query to its leaves and scores
 it there in double precision.
 
 Of equal vectors only the few smallest ids can be among the nearest, so the others
@@ -41,6 +41,7 @@ class Tree:
         self.centres: list[np.ndarray] = [vectors.mean(axis=0)]
         self.children: list[np.ndarray] = [np.zeros(0, int)]
         self.visits = 1
+        self.held: dict[int, int] = {}  # indexed vectors by leaf
         rng, waiting = np.random.default_rng(8), [(0, vectors)]
         while waiting:
             node, own = waiting.pop()
@@ -61,14 +62,15 @@ class Tree:
                 self.children.append(np.zeros(0, int))
         self.table = np.array(self.centres)
 
-    def leaves(self, vector: np.ndarray, visits: int | None = None) -> list[int]:
-        """The first leaves of a best-bin-first walk."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < (visits or self.visits):
+    def leaves(self, vector: np.ndarray, least: int = 0) -> list[int]:
+        """The first leaves of a best-bin-first walk, and more until they hold at least so many vectors."""
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < self.visits or held < least):
             _, node = heapq.heappop(queue)
             own = self.children[node]
             if not len(own):
                 found.append(node)
+                held += self.held.get(node, 0)
                 continue
             for child, distance in zip(own.tolist(), ((self.table[own] - vector) ** 2).sum(axis=1).tolist()):
                 heapq.heappush(queue, (distance, child))
@@ -126,9 +128,10 @@ def nearest(vectors: DataFrame, is_query, k: int, id_col: str = "vec_id", vector
     tree.calibrate(units, k, recall)
 
     leaf = F.arrow_udf(lambda v: pa.array([tree.leaf(x) for x in _units(v)], pa.int32()), "int")
-    leaves = F.arrow_udf(lambda v: pa.array([tree.leaves(x) for x in _units(v)], pa.list_(pa.int32())), "array<int>")
     placed = materialize(index.withColumn("leaf", leaf("vector")))
     sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))  # a row per leaf
+    tree.held = {row["leaf"]: row["count"] for row in placed.groupBy("leaf").count().collect()}
+    leaves = F.arrow_udf(lambda v: pa.array([tree.leaves(x, k + 1) for x in _units(v)], pa.list_(pa.int32())), "array<int>")
     queries = rows.filter(is_query)
     searches = materialize(queries.groupBy("vector").agg(F.min("id").alias("search"), F.collect_list("id").alias("ids")))
     sent = searches.select("search", "vector", F.explode(leaves("vector")).alias("leaf")).join(sizes, "leaf")
