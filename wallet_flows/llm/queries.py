@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallet_flows.llm import chat, jaccard, mixing, neighbours, packing, passages, quality, secrets, token_records
+from wallet_flows.llm import byte_pairs, chat, jaccard, mixing, neighbours, packing, passages, quality, secrets, token_records
 from wallet_flows.llm import private_data as pii
 from wallet_flows.storage import ensure_checkpoint_dir
 
@@ -122,3 +122,15 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(describe(F.col("base")), 256).alias("base_sha256"),
         describe(F.sort_array(F.concat("base", "added"))).alias("spans"),
     )
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-pair tokens: how many, a digest of their ids, and one of the text decoded from them."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    encoded = _documents(spark, folder).select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
