@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallet_flows.llm import byte_pairs, chat, jaccard, mixing, neighbours, packing, passages, quality, ranked_search, secrets, token_records
+from wallet_flows.llm import byte_pairs, chat, collocations, jaccard, mixing, neighbours, packing, passages, quality, ranked_search, secrets, token_records
 from wallet_flows.llm import private_data as pii
 from wallet_flows.storage import ensure_checkpoint_dir
 
@@ -139,3 +139,8 @@ def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that share the most with each benchmark item."""
     return ranked_search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together more often than apart."""
+    return collocations.collocations(_documents(spark, folder))
