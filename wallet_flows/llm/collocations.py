@@ -21,6 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ SAMPLED_DOCS = 5_000
 SAMPLE_MARGIN = 0.5
 BITS = 26
 # Words that are counted at a time.
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 19
 UNKNOWN_LANGUAGE = "und"
 
 # Lower-cases A-Z, and puts a full stop for everything that ends a piece.
@@ -68,18 +69,19 @@ def _in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _count_stretch(lang: str, words: list[bytes], starts: int, longest: int, maps: list[np.ndarray]):
-    """(phrase, length, count) of the phrases at the first starts places that a pass has to count.
+    """Phrases, their length and their counts, for those at the first starts places that a pass has to count.
 
     maps are the proposed phrases of this pass and, in a further pass, of the one before, which counted what those led to.
     """
     number = dict(zip(dict.fromkeys(words), count()))
     distinct = list(number)
+    spelled = pa.array(distinct, pa.binary()).cast(pa.string())
     ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
     is_word = ids != number.get(_END, -1)
     if len(maps) == 1:
-        for i, n in enumerate(np.bincount(ids[:starts][is_word[:starts]], minlength=len(distinct)).tolist()):
-            if n:
-                yield distinct[i], 1, n
+        found, counts = np.unique(ids[:starts][is_word[:starts]], return_counts=True)
+        yield spelled.take(pa.array(found)), 1, counts
+        yield pa.array([""]), 0, counts.sum(keepdims=True)
     hashes = _word_hashes(distinct, lang)[ids]
     phrase, pairs = hashes, ids[:-1] << 21 | ids[1:]
     proposed = [is_word & _in_map(bits, hashes) for bits in maps]
@@ -94,8 +96,7 @@ def _count_stretch(lang: str, words: list[bytes], starts: int, longest: int, map
         else:
             keys = np.unique(pairs[at], return_inverse=True)[1] << 42 | pairs[at + 2]
         _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        for i, n in zip(at[first].tolist(), counts.tolist()):
-            yield b" ".join(words[i : i + length]), length, n
+        yield pc.binary_join_element_wise(*[spelled.take(pa.array(ids[at[first] + i])) for i in range(length)], " "), length, counts
         phrase = _chain(phrase[:-1], hashes[length - 1 :])
         proposed = [p & _in_map(bits, phrase) for p, bits in zip(proposed, maps)]
 
@@ -107,17 +108,10 @@ def _counted(docs: DataFrame, longest: int, maps: list[np.ndarray]) -> DataFrame
     """
     shared = docs.sparkSession.sparkContext.broadcast(maps)
 
-    def table(lang: str, words: list[bytes], starts: int) -> pa.RecordBatch:
-        rows = list(_count_stretch(lang, words, starts, longest, shared.value))
-        rows.append((b"", 0, sum(n for _, length, n in rows if length == 1)))
-        phrases, lengths, counts = zip(*rows)
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array([lang] * len(rows), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                pa.array(lengths, pa.int32()), pa.array(counts, pa.int64()),
-            ],
-            ["lang", "phrase", "words", "count"],
-        )
+    def tables(lang: str, words: list[bytes], starts: int) -> Iterator[pa.RecordBatch]:
+        for phrases, length, counts in _count_stretch(lang, words, starts, longest, shared.value):
+            same = [pa.repeat(pa.scalar(value, kind), len(phrases)) for value, kind in ((lang, pa.string()), (length, pa.int32()))]
+            yield pa.RecordBatch.from_arrays([same[0], phrases, same[1], pa.array(counts)], ["lang", "phrase", "words", "count"])
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -127,10 +121,10 @@ def _counted(docs: DataFrame, longest: int, maps: list[np.ndarray]) -> DataFrame
                 words += words_of(text.as_py())
                 while len(words) > WORDS_AT_ONCE + longest:
                     # The last phrases of a stretch reach into the next one.
-                    yield table(lang, words[: WORDS_AT_ONCE + longest - 1], WORDS_AT_ONCE)
+                    yield from tables(lang, words[: WORDS_AT_ONCE + longest - 1], WORDS_AT_ONCE)
                     del words[:WORDS_AT_ONCE]
         for lang, words in waiting.items():
-            yield table(lang, words, len(words))
+            yield from tables(lang, words, len(words))
 
     return docs.mapInArrow(count_all, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
 
