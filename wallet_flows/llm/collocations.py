@@ -33,7 +33,7 @@ SAMPLED_DOCS = 5_000
 SAMPLE_MARGIN = 0.5
 BITS = 26
 # Words that are counted at a time.
-WORDS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 18
 UNKNOWN_LANGUAGE = "und"
 
 # Lower-cases A-Z, and puts a full stop for everything that ends a piece.
@@ -208,7 +208,7 @@ def collocations(
     best_first = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = (
         scored.join(around, ["lang", "phrase"], "left").filter(stands_alone)
-        .withColumn("rank", F.row_number().over(best_first).cast("long")).filter(F.col("rank") <= top)
+        .withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= top)
     )
     all_words = counts.filter("words = 0").select("lang", F.col("count").alias("n"))
-    return ranked.join(all_words, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return ranked.join(all_words, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
