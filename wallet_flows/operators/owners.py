@@ -22,7 +22,7 @@ def _ledger_key() -> Column:
     return F.when(F.col("blockchain") == ETHEREUM, F.lower("address_key")).otherwise(F.col("address_key"))
 
 
-def _named(links: DataFrame, *columns: str) -> DataFrame:
+def named_addresses(links: DataFrame, *columns: str) -> DataFrame:
     return links.select(F.col("blockchain").alias("chain_name"), _ledger_key().alias("address_key"), *columns)
 
 
@@ -33,7 +33,7 @@ def wallet_only_cohort(
 
     Without venues the 80th percentile moves, so addresses may also enter.
     """
-    excluding = _named(labels.filter(F.col("category").isin(*venues)), "category")
+    excluding = named_addresses(labels.filter(F.col("category").isin(*venues)), "category")
     excluding = excluding.groupBy("chain_name", "address_key").agg(F.min("category").alias("excluded_as"))
     # Written once: the wallets' threshold and the result read it.
     holders = materialize(
@@ -64,7 +64,7 @@ def cross_chain_overlap(candidates: DataFrame, owners: DataFrame, families: Data
     Owners are judged by a partial aggregate and joined back, so that an owner of very many
     addresses is not gathered in one task.
     """
-    links = _named(owners, "owner_id").distinct()
+    links = named_addresses(owners, "owner_id").distinct()
     owned = materialize(
         candidates.select(*A_KEYS, "net_flow_usd")
         .join(families.select("token_symbol", "family"), "token_symbol")

@@ -128,6 +128,11 @@ def _tag(rows: DataFrame, windows: DataFrame, asset_col: str) -> DataFrame:
     return rows.join(F.broadcast(windows), cond, "inner")
 
 
+def _usd(null_usd: bool) -> Column:
+    usd = F.col("amount_usd").cast("double")
+    return (usd if null_usd else F.coalesce(usd, F.lit(0.0))).alias("amount_usd")
+
+
 def evm_transfer_scan(
     transfers: DataFrame,
     specs: list[TokenSpec],
@@ -135,10 +140,11 @@ def evm_transfer_scan(
     *,
     with_lookback: bool = True,
     dedupe: bool = True,
+    null_usd: bool = False,
 ) -> DataFrame:
     """Ethereum transfers of each tracked token in [cutoff, as_of], one row per event.
 
-    ``d`` is the UTC day of ``block_time``; NULL ``amount_usd`` reads as 0.
+    ``d`` is the UTC day of ``block_time``; NULL ``amount_usd`` reads as 0, unless null_usd keeps it.
     """
     spark = transfers.sparkSession
     evm = [s for s in specs if s.chain_name == ETHEREUM]
@@ -167,7 +173,7 @@ def evm_transfer_scan(
         "from",
         "to",
         F.col("amount").cast("double").alias("amount"),
-        F.coalesce(F.col("amount_usd").cast("double"), F.lit(0.0)).alias("amount_usd"),
+        _usd(null_usd),
     )
 
 
@@ -178,6 +184,7 @@ def solana_transfer_scan(
     *,
     with_lookback: bool = True,
     dedupe: bool = True,
+    null_usd: bool = False,
 ) -> DataFrame:
     """Solana transfers of each tracked mint in [cutoff, as_of], one row per transfer.
 
@@ -216,7 +223,7 @@ def solana_transfer_scan(
         "from_owner",
         "to_owner",
         F.col("amount").cast("double").alias("amount"),
-        F.coalesce(F.col("amount_usd").cast("double"), F.lit(0.0)).alias("amount_usd"),
+        _usd(null_usd),
     )
 
 
