@@ -285,3 +285,29 @@ def cohort_daily_flows(ledger: DataFrame, candidates: DataFrame) -> DataFrame:
         .withColumn("cohort_net_flow_usd_to_date", F.sum("net_usd").over(to_date))
         .select(*COHORT_FLOW_COLUMNS)
     )
+
+
+def cohort_restatement(published: DataFrame, current: DataFrame, changed: DataFrame, specs: list[TokenSpec]) -> DataFrame:
+    """Addresses in a published or the current version of the cohort, with their flow in each and what has changed.
+
+    published and current are the address_positions of the two versions. changed has the transfers that came or were
+    corrected since publication, with from_key and to_key.
+    """
+
+    def version(positions: DataFrame, flag: str, flow: str) -> DataFrame:
+        eligible = eligible_holders(positions, specs)
+        chosen = cohort_candidates(eligible, cohort_threshold(eligible), specs).select(*A_KEYS, F.lit(True).alias(flag))
+        return positions.select(*A_KEYS, F.col("net_flow_usd").alias(flow)).join(chosen, A_KEYS, "left")
+
+    ends = F.array_distinct(F.array("from_key", "to_key"))
+    touched = changed.select(*T_KEYS, F.explode(ends).alias("address_key")).groupBy(*A_KEYS).agg(
+        F.count(F.lit(1)).alias("changed_transfers")
+    )
+    both = version(published, "was_candidate", "published_net_flow_usd").join(
+        version(current, "is_candidate", "current_net_flow_usd"), A_KEYS, "full_outer"
+    )
+    return (
+        both.fillna(False, ["was_candidate", "is_candidate"]).filter("was_candidate or is_candidate")
+        .join(touched, A_KEYS, "left").fillna(0, ["changed_transfers"])
+        .select(*A_KEYS, "was_candidate", "is_candidate", "published_net_flow_usd", "current_net_flow_usd", "changed_transfers")
+    )

@@ -11,7 +11,9 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallet_flows.operators import cohorts, exchanges, holders, lots, signals, valued_transfers
+from wallet_flows.functions.columns import ts_lit
+from wallet_flows.functions.local import local_frame
+from wallet_flows.operators import cohorts, exchanges, forecast, holders, ledger, lots, signals, valued_transfers
 from wallet_flows.operators.prices import daily_prices
 from wallet_flows.operators.valuation import pnl_buckets
 from wallet_flows.plans import reports
@@ -21,6 +23,8 @@ from wallet_flows.sources.tables import read_table, table_path
 from wallet_flows.specs import load_pnl_bands, to_utc
 from wallet_flows.storage import files_signature, is_written, job_dir, materialize
 
+PUBLISHED_AT = datetime(2024, 2, 12, 12, 0, 0, tzinfo=timezone.utc)
+FORECAST_AS_OF = datetime(2024, 2, 11, 12, 0, 0, tzinfo=timezone.utc)
 EARLIER_AS_OF = datetime(2024, 2, 18, 12, 0, 0, tzinfo=timezone.utc)
 HOLDER_RANGES = (
     (date(2024, 1, 15), date(2024, 2, 25)), (date(2024, 1, 30), date(2024, 2, 5)),
@@ -143,3 +147,53 @@ def pnl_band_migration(
         return pnl_buckets(reports.valued_cohort(evm, solana, prices, specs, to_utc(instant)), bands, null_bucket)
 
     return signals.band_migration(at(earlier), at(as_of))
+
+
+def cohort_restatement(
+    spark: SparkSession, tables_dir: str, as_of=PUBLISHED_AT, published_at=PUBLISHED_AT, tokens=None
+) -> DataFrame:
+    """How a published cohort reads now that late and corrected transfers have arrived, and which addresses changed."""
+    specs = _specs(spark, tables_dir, tokens)
+    evm, solana = _transfers(spark, tables_dir, specs)
+    by_then = F.col("ingested_at") <= ts_lit(published_at)
+
+    def positions(*transfers):
+        return materialize(ledger.address_positions(reports.ledger_of(*transfers, specs, to_utc(as_of))))
+
+    # A transfer's latest delivery came after publication if any did, so the later deliveries alone show the changes.
+    changed = valued_transfers.tracked_transfers(evm.filter(~by_then), solana.filter(~by_then), specs, to_utc(as_of))
+    return cohorts.cohort_restatement(
+        positions(evm.filter(by_then), solana.filter(by_then)), positions(evm, solana), changed, specs
+    )
+
+
+def accumulator_forecast(
+    spark: SparkSession, tables_dir: str, as_of=FORECAST_AS_OF, horizon_days: int = 14, tokens=None, quality_dir: str | None = None
+) -> DataFrame:
+    """Scores each address by how likely it is to go on accumulating, and writes how well the score ranks on held-out history.
+
+    The quality table has a partition ``run`` for each run.
+    """
+    specs = _specs(spark, tables_dir, tokens)
+    evm, solana = _transfers(spark, tables_dir, specs)
+    as_of = to_utc(as_of)
+    past = as_of - timedelta(days=horizon_days)
+
+    def days(start, end):
+        """The ledger of the transfers after start and up to end."""
+        between = (F.col("block_time") > ts_lit(start)) & (F.col("block_time") <= ts_lit(end))
+        legs = reports.signed_legs(evm.filter(between), solana.filter(between), specs, None, with_lookback=False)
+        return ledger.daily_ledger(legs)
+
+    history = timedelta(days=max(forecast.SPANS))
+    described = forecast.describe_addresses(days(past - history, past), past)
+    known = materialize(forecast.with_success(described, days(past, as_of), specs))
+    now = forecast.describe_addresses(days(as_of - history, as_of), as_of)
+    scored, quality = forecast.forecast(known, now)
+    folder = quality_dir or f"{job_dir(spark, 'accumulator_forecast', tables_dir)}/quality"
+    local_frame(spark, [(as_of, horizon_days, quality)], "as_of timestamp, horizon_days int, ranked_rightly double").write.parquet(
+        f"{folder}/run={uuid.uuid4().hex}"
+    )
+    # Addresses that were last active before the history that the forecast looks at are the least likely to go on.
+    every = ledger.address_positions(reports.ledger_of(evm, solana, specs, as_of)).select(*cohorts.A_KEYS)
+    return every.join(scored, cohorts.A_KEYS, "left").fillna(0.0, ["score"])
