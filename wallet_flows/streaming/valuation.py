@@ -99,7 +99,7 @@ class ValuationStreams:
             since = datetime.combine(min(first_days), time(), timezone.utc)
             valued = value_transfers(transfers, self._table(f"{self.root}/quotes", PRICES), specs, self.as_of, self.max_usd, since)
             valued = materialize(valued.withColumn("d", utc_date("block_time")))
-            write_partitions(valued, f"{self.root}/valued/{chain}", "d")
+            write_partitions(valued.repartitionByRange("d", "transfer_id"), f"{self.root}/valued/{chain}", "d")
             implausible = valued.filter("value_source = 'implausible'").drop("d").withColumn("batch", F.lit(batch))
             write_partitions(implausible, f"{self.implausible}/{chain}", "batch")
 
