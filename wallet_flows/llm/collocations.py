@@ -35,6 +35,7 @@ BITS = 26
 # Words that are counted at a time.
 WORDS_AT_ONCE = 1 << 18
 UNKNOWN_LANGUAGE = "und"
+RANKED_PARTS = 256
 
 # Lower-cases A-Z, and puts a full stop for everything that ends a piece.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else ord(".") if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in range(256))
@@ -205,10 +206,13 @@ def collocations(
     ).select("lang", "longer", "w", "size", F.explode(F.expr("sequence(1, words - size + 1)")).alias("start"))
     around = inner.groupBy("lang", joined(F.col("start"), F.col("size")).alias("phrase")).agg(F.max("longer").alias("longer"))
     stands_alone = F.expr("longer is null or cast(longer as decimal(19, 0)) * 100 < cast(a as decimal(19, 0)) * 80")
-    best_first = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    best_first = lambda *groups: Window.partitionBy("lang", *groups).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    # A language's phrases are ranked in parts first, so that only the best of each part come together.
+    part_of = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
     ranked = (
-        scored.join(around, ["lang", "phrase"], "left").filter(stands_alone)
-        .withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= top)
+        scored.join(around, ["lang", "phrase"], "left").filter(stands_alone).withColumn("part", part_of)
+        .withColumn("place", F.row_number().over(best_first("part"))).filter(F.col("place") <= top)
+        .withColumn("rank", F.row_number().over(best_first())).filter(F.col("rank") <= top)
     )
     all_words = counts.filter("words = 0").select("lang", F.col("count").alias("n"))
     return ranked.join(all_words, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
