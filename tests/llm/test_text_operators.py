@@ -215,6 +215,30 @@ def test_repeated_passages_lie_in_one_document(spark):
     assert [(r["doc_id"], r["first_doc_id"]) for r in found] == [(5, 4)]
 
 
+def test_a_passage_held_in_parts_is_traced_to_its_whole_holder(spark):
+    whole = prose(80, 6000)
+    rows = [(1, f"{prose(30, 31)} {whole[:280]} {prose(30, 41)}", "a"), (2, f"{prose(30, 32)} {whole[280:]} {prose(30, 42)}", "a")]
+    rows += [(k, f"{prose(30, 30 + k)} <{whole}> {prose(30, 40 + k)}", "a") for k in (4, 5)]
+    found = [(r["doc_id"], r["first_doc_id"], rows[r["doc_id"] - 2][1][r["start"] : r["end"]].strip()) for r in passages.repeated_passages(table(spark, rows)).collect()]
+    assert sorted(found) == [(4, 1, whole[:280].strip()), (4, 2, whole[280:].strip()), (5, 4, f"<{whole}>")]
+
+
+def test_every_passage_of_the_stated_length_is_found(spark):
+    rows = []
+    for k in range(2000):
+        shared = prose(40, 10000 + k)[: passages.LEAST_CHARS]
+        rows += [(2 * k, f"{prose(12, 20000 + k)}<{shared}>{prose(k % 9, 30000 + k)}", "a"), (2 * k + 1, f"{prose(k % 7, 40000 + k)}[{shared}]{prose(12, 50000 + k)}", "a")]
+    found = passages.repeated_passages(table(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["first_doc_id"], r["end"] - r["start"]) for r in found) == [(2 * k + 1, 2 * k, passages.LEAST_CHARS) for k in range(2000)]
+
+
+def test_common_starts():
+    draw = random.Random(5)
+    for _ in range(3000):
+        a, b = ("".join(draw.choices("ab", [9, 1], k=draw.randrange(90))) for _ in range(2))
+        assert passages.common_start(a, b) == len(os.path.commonprefix([a, b]))
+
+
 def test_one_word_over_and_over_is_a_repeated_passage(spark):
     rows = [(2 * k + more, f"{prose(20, 300 + 2 * k + more)} " + f"{WORDS[k][: 3 + k % 4]} " * (200 + 70 * more), "a") for k in range(12) for more in (0, 1)]
     spans = passages.repeated_passages(table(spark, rows)).collect()
