@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 # The characters that separate words: space, tab, newline, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
+# Characters of a text, and items of an array, that are handled together where each step copies what it has so far.
+PIECE_CHARS = 4096
+BLOCK_ITEMS = 128
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -16,6 +19,24 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def in_blocks(items: Column, use: Callable[[Column, Column], Column], size: Callable[[Column], Column]) -> Column:
+    """The arrays use(block, offset) of an array's blocks of BLOCK_ITEMS items, as one array.
+
+    offset is the sum of size(item) over all items before the block, as an int.
+    """
+    total = lambda values, of: F.aggregate(values, F.lit(0), lambda acc, x: acc + of(x))
+    numbers = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK_ITEMS).cast("int"))
+    blocks = F.transform(numbers, lambda k: F.slice(items, k * BLOCK_ITEMS + 1, F.lit(BLOCK_ITEMS)))
+
+    def placed(blocks: Column) -> Column:
+        return let(
+            F.transform(blocks, lambda block: total(block, size)),
+            lambda sums: F.flatten(F.transform(blocks, lambda block, k: use(block, total(F.slice(sums, F.lit(1), k), lambda x: x)))),
+        )
+
+    return let(blocks, placed)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text: runs of characters other than BLANKS. A null or blank text has none."""
     inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
@@ -23,19 +44,33 @@ def words_of(text: Column) -> Column:
 
 
 def cut_spans(text: Column, spans: Column, mark: str = "") -> Column:
-    """text with its spans, sorted structs of start and end, replaced by a mark; overlapping spans count as one."""
-    done = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.when(
-            s["start"] >= acc["at"],
-            F.struct(
-                s["end"].alias("at"),
-                F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark)).alias("out"),
+    """text with its spans, sorted structs of start and end, replaced by a mark; overlapping spans count as one.
+
+    The text is taken in pieces of PIECE_CHARS characters, so that no cut copies more than a piece.
+    """
+
+    def cut(piece: Column, number: Column) -> Column:
+        first = number * PIECE_CHARS
+        size = F.length(piece)
+        own = F.filter(spans, lambda s: (s["start"] < first + size) & (s["end"] > first))
+        done = F.aggregate(
+            own,
+            F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+            lambda acc, s: let(
+                s["start"] - first,
+                lambda start: F.struct(
+                    F.greatest(acc["at"], F.least(s["end"] - first, size)).alias("at"),
+                    # A span that begins in an earlier piece has its mark there.
+                    F.when(start < acc["at"], acc["out"])
+                    .otherwise(F.concat(acc["out"], F.substring(piece, acc["at"] + 1, start - acc["at"]), F.lit(mark)))
+                    .alias("out"),
+                ),
             ),
-        ).otherwise(F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))),
-    )
-    return let(done, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+        )
+        return let(done, lambda d: F.concat(d["out"], F.substring(piece, d["at"] + 1, size)))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    return F.array_join(F.transform(pieces, cut), "")
 
 
 def free_name(df: DataFrame, base: str) -> str:
