@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 
 import corpus_pipeline
@@ -9,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from wallet_flows.llm import chat, mixing, neighbours, packing, passages, private_data, quality, secrets, token_records
-from wallet_flows.llm.jaccard import similar_groups
+from wallet_flows.llm.columns import cut_spans
+from wallet_flows.llm.jaccard import one_per_group, similar_groups
 
 # Invented sentence parts; two texts of them are alike only where a test repeats them.
 RNG = np.random.default_rng(3)
@@ -56,6 +58,38 @@ def test_secrets_are_found_and_marked(spark):
     assert marked[10] == 'é [SECRET]" and [SECRET] thatisanordinaryidentifier' and marked[1] is None
 
 
+def test_secret_patterns_match_brute_force(spark):
+    # Made-up credentials between other characters, some texts with more of them than a block holds.
+    draw = random.Random(8)
+    parts = ["password=", "Token: '", "api_key = ", "AKIA" + "Q7" * 9, "AKIAX", "0a1b2c3d" * 4, "abcdef", "hunter2hunter", " ", "\n", "é", "😀", "words "]
+    texts = ["".join(draw.choices(parts, k=draw.choice([3, 30, 1500]))) for _ in range(60)]
+    wanted = []
+    for text in texts:
+        spans = [(m.start(), k, m.end()) for k, (_, p, group, least) in enumerate(secrets.PATTERNS) for m in re.finditer(p, text) if len(m[group]) >= least]
+        wanted.append(sorted(spans))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.select("doc_id", secrets.pattern_spans(F.col("text")).alias("spans"), "text")
+    assert [[(s["start"], s["kind"], s["end"]) for s in r["spans"]] for r in found.orderBy("doc_id").collect()] == wanted
+    for row, text, spans in zip(found.select("doc_id", cut_spans(F.col("text"), F.col("spans"), "#").alias("cut")).orderBy("doc_id").collect(), texts, wanted):
+        out, at = "", 0
+        for start, _, end in spans:
+            out, at = (out + text[at:start] + "#", end) if start >= at else (out, max(at, end))
+        assert row["cut"] == out + text[at:]
+
+
+def test_secret_models_tell_random_strings_from_names(spark):
+    docs = spark.createDataFrame([(k, prose(200, 700 + k)) for k in range(60)], "doc_id long, text string")
+    model = secrets.train(secrets.labelled_tokens(docs))
+    names = ["MAX_RETRY_COUNT_PER_CONNECTION", "src/main/java/org/example/App", "blog/2021/05/14/how-to-cook-rice", "AbstractSingletonProxyFactoryBean"]
+    names += ["123e4567-e89b-12d3-a456-426614174000", "api/v1/users/123e4567-e89b-12d3-a456-426614174000", "usr/local/lib/python3/site-packages", "-" * 40]
+    # Made-up random strings.
+    draw = random.Random(2)
+    strings = ["".join(draw.choices(secrets.ALPHABET[:62], k=draw.randrange(24, 44))) for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate(names + strings)), "doc_id long, text string")
+    flagged = {r["doc_id"] for r in secrets.find_secrets(rows, model).filter(F.size("spans") > 0).collect()}
+    assert not flagged & set(range(len(names))) and len(flagged) >= 0.95 * len(strings)
+
+
 def test_mix_stays_within_a_block(spark):
     shares = {"a": 500, None: 90, "b": 7, "c": 3, "d": 400}
     taken = dict.fromkeys(shares, 0)
@@ -68,6 +102,22 @@ def test_mix_stays_within_a_block(spark):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
 
 
+def test_repeats_keep_the_weights_to_the_end(spark):
+    # A source of 20,000 documents and one of 500, with column names that the schedule could use itself.
+    docs = spark.range(20500).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("text "), 20).alias("text"), F.when(F.col("id") < 500, "small").otherwise("large").alias("source"),
+        F.lit(1).alias("_source"), F.lit(2).alias("_places"),
+    )
+    mixed = mixing.schedule(docs, {"small": 1.0, "large": 3.0}, block_chars=5000, repeat=True)
+    rows = sorted((r["slot"], r["doc_id"], r["copy"]) for r in mixed.select("slot", "doc_id", "copy").collect())
+    assert {i for _, i, _ in rows} == set(range(20500)) and {c for _, i, c in rows if i >= 500} == {0}
+    tenth = len(rows) // 10
+    for k in range(10):
+        assert abs(sum(i < 500 for _, i, _ in rows[k * tenth : (k + 1) * tenth]) / tenth - 0.25) < 0.03
+    once = mixing.schedule(docs, {"small": 1.0, "large": 3.0}, block_chars=5000)
+    assert once.count() == 20500 and once.columns == [*docs.columns, "block", "slot"]
+
+
 def test_packing_keeps_the_weights_of_every_stretch(spark, tmp_path):
     # Two sources whose texts lie far apart on the curve, 10 million characters in 500 documents.
     text = F.when(F.col("id") % 2 == 0, F.repeat(F.lit("aaa b "), 3334)).otherwise(F.repeat(F.lit("9 - 77"), 3334))
@@ -113,6 +163,11 @@ def test_one_document_of_each_group_stays(spark):
     assert found == sorted([(1, None), (2, ""), (3, " \n "), (None, a), (None, b), (7, c), (8, d), (8, e)], key=str)
 
 
+def test_groups_keep_columns_with_dots(spark):
+    docs = table(spark, [(1, "one two", "a"), (2, "one two", "a")]).withColumnRenamed("source", "meta.url")
+    assert [tuple(r) for r in one_per_group(docs).collect()] == [(1, "one two", "a", "x")]
+
+
 def test_packing_keeps_every_token_once(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = [(k, prose(20 * k + 1, k), "a") for k in range(10, 30)] + [(1, None, "a"), (2, "", "a"), (50, "  é\n\n x  ", "a")]

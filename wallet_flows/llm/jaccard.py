@@ -358,5 +358,5 @@ def one_per_group(
     key = F.struct(row_id.isNull().alias("no_id"), F.coalesce(row_id, F.lit(0)).alias("id"), F.xxhash64(text_col).alias("text"))
     groups = _groups(docs, key, text_col, words, min_percent)
     first = groups.filter(F.coalesce("first", "key") == F.col("key")).select(F.col("key").alias("_first")).distinct()
-    kept = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).join(first, F.col("key") == F.col("_first"), "left_semi")
+    kept = docs.select(F.struct("*").alias("row"), key.alias("key")).join(first, F.col("key") == F.col("_first"), "left_semi")
     return kept.groupBy("key").agg(F.first("row").alias("row")).select("row.*")

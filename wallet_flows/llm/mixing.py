@@ -4,8 +4,9 @@ Each source is cut into blocks of about equal text volume. Pfair scheduling
 orders the blocks: the j-th block of a source with share w is released in slot
 floor((j - 1) / w) and due by slot ceil(j / w), and every slot takes the released
 block that is due first. At any slot a source is then less than one block away
-from its share, until it has no blocks left; the others go on in their order, so
-no document is dropped or repeated.
+from its share, until it has no blocks left. Then either the others go on in their order, so
+that every document is there once, or, with ``repeat``, the source starts anew as often as it takes until the
+source that lasts longest is through, so that the weights hold to the end.
 
 The schedule is periodic, because shares are whole numbers of slots per round.
 One round depends on the shares alone; Spark applies it to the blocks. A block is
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,38 +85,48 @@ def schedule(
     source_col: str = "source",
     text_col: str = "text",
     id_col: str = "doc_id",
+    repeat: bool = False,
 ) -> DataFrame:
-    """docs with ``block`` (within the source, from 0) and ``slot`` (place of that block in the mix)."""
+    """docs with ``block`` (within the source, from 0) and ``slot`` (place of that block in the mix).
+
+    With ``repeat``, a document of a source that runs out early has a row for each time it is due, and a column ``copy``
+    before these two numbers them from 0. Sources without a weight are not repeated.
+    """
     shares = slots_per_round(weights)
     places: dict[str | None, list[int]] = {s: [] for s in shares}
     for slot, (source, _) in enumerate(one_round(shares)):
         places[source].append(slot)
     size = F.greatest(F.length(F.coalesce(text_col, F.lit(""))), F.lit(1))
     volumes = docs.groupBy(F.col(source_col).cast("string")).agg(F.sum(size)).collect()
+    blocks = {source: -(-chars // block_chars) for source, chars in volumes}
+    rounds = max((Fraction(n, shares[s]) for s, n in blocks.items() if s in shares), default=0)
+    name, own, due, taken = (free_name(docs, c) for c in ("_source", "_blocks", "_due", "_places"))
     plan = local_frame(
         docs.sparkSession,
-        [(source, -(-chars // block_chars), places.get(source)) for source, chars in volumes],
-        "_source string, _blocks bigint, _places array<int>",
+        [(s, n, math.ceil(rounds * shares[s]) if s in shares else n, places.get(s)) for s, n in blocks.items()],
+        f"{name} string, {own} bigint, {due} bigint, {taken} array<int>",
     )
     if len(volumes) <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
 
     unit = F.pmod(F.xxhash64(F.lit("block"), id_col, F.coalesce(text_col, F.lit(""))), F.lit(1 << 40)) / float(1 << 40)
-    block, slot = free_name(docs, "block"), free_name(docs, "slot")
-    joined = docs.join(plan, F.col(source_col).cast("string").eqNullSafe(F.col("_source"))).withColumn(
-        block, F.floor(unit * F.col("_blocks")).cast("long")
-    )
-    per_round, slots = F.size("_places"), sum(shares.values())
-    in_mix = F.floor(F.col(block) / per_round) * slots + F.get("_places", (F.col(block) % per_round).cast("int"))
-    return joined.withColumn(slot, F.coalesce(in_mix, F.lit((1 << 62)) + F.col(block)).cast("long")).drop(
-        "_source", "_blocks", "_places"
-    )
+    copy, block, slot = (free_name(docs, c) for c in ("copy", "block", "slot"))
+    number = F.floor(unit * F.col(own)).cast("long")
+    joined = docs.join(plan, F.col(source_col).cast("string").eqNullSafe(F.col(name)))
+    if repeat:
+        last = F.floor((F.col(due) - number - 1) / F.col(own)).cast("long")
+        joined = joined.withColumn(copy, F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(last, F.lit(0)))))
+        number = number + F.col(copy) * F.col(own)
+    joined = joined.withColumn(block, number)
+    per_round, slots = F.size(taken), sum(shares.values())
+    in_mix = F.floor(F.col(block) / per_round) * slots + F.get(taken, (F.col(block) % per_round).cast("int"))
+    return joined.withColumn(slot, F.coalesce(in_mix, F.lit((1 << 62)) + F.col(block)).cast("long")).drop(name, own, due, taken)
 
 
 def mix(docs: DataFrame, weights: dict[str | None, float], id_col: str = "doc_id", stretch_slots: int | None = None, **options) -> DataFrame:
     """docs in training order: partitions, and the rows within them, follow the schedule.
 
-    With ``stretch_slots``, a last column numbers the stretches of so many slots, each of which keeps the weights.
+    The options are those of ``schedule``. With ``stretch_slots``, a last column numbers the stretches of so many slots, each of which keeps the weights.
     """
     planned = schedule(docs, weights, id_col=id_col, **options)
     block, slot = planned.columns[-2:]

@@ -48,10 +48,13 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The training order of all documents: block and slot of each, under tempered source weights."""
+    """The training order of all documents: block and slot of each, under tempered source weights.
+
+    Documents of sources that run out early come again, so that the weights hold to the end.
+    """
     docs = _documents(spark, folder).select("doc_id", "source", "text")
     weights = mixing.tempered_weights(docs)
-    return mixing.schedule(docs, weights).drop("text")
+    return mixing.schedule(docs, weights, repeat=True).drop("text")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
