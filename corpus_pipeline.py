@@ -33,7 +33,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Brings the documents into an order in which every stretch keeps the sources' weights."""
+    """Brings the documents into an order in which every stretch keeps the sources' weights, until a source is used up."""
     return mixing.mix(docs, mixing.tempered_weights(docs), stretch_slots=mixing.STRETCH_SLOTS)
 
 
