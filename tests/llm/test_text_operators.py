@@ -152,6 +152,15 @@ def test_similar_groups_match_brute_force(spark):
     assert similar_groups(table(spark, rows).limit(0)).count() == 0
 
 
+def test_regular_long_words_are_told_apart(spark):
+    # A made-up word without any repeat in a row (abba baab ...), and the same with a and b exchanged.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(4096))
+    other = word.translate(str.maketrans("ab", "ba"))
+    rows = [(1, f"{word} {other} {word} {other}", "a"), (2, word, "a"), (3, other, "a"), (4, other.upper(), "a")]
+    found = similar_groups(table(spark, rows), words=3, min_percent=90).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 2, 1), (2, 1, 2), (3, 1, 3), (4, 1, 3)]
+
+
 def test_one_document_of_each_group_stays(spark):
     a, b, c, d, e = (prose(60, 600 + k) for k in range(5))
     # Null ids with and without a partner, and one id with two texts.
