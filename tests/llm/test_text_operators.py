@@ -354,3 +354,18 @@ def test_hilbert_neighbours_are_one_step_apart():
     key = packing.hilbert_key(points, 3)
     assert sorted(key) == list(range(512)) and np.abs(np.diff(points[np.argsort(key)], axis=0)).sum(axis=1).max() == 1
     assert packing.text_keys(pa.array([None, "", "ab"], pa.string())).to_pylist()[:2] == [0, 0]
+
+
+def test_no_broadcast_of_queries_spread_over_leaves(spark):
+    vectors = np.random.default_rng(4).normal(size=(600, 8)).tolist()
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, F.col("id") % 2 == 0, 3)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    sent = 0
+    for i, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            sent += 1
+            below = next((k for k in range(i + 1, len(plan)) if depth(plan[k]) <= depth(line)), len(plan))
+            assert not any("Generate" in x for x in plan[i:below])
+    assert sent
