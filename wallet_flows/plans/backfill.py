@@ -174,9 +174,9 @@ def merge_deliveries(
 ) -> None:
     """Fold a batch of deliveries into the stores and the ledger; re-applying a batch changes nothing.
 
-    The ledger keys touched by the batch (legs of the replaced and the new
-    version of each event) are written down before anything else changes, so
-    a restart of the same batch recomputes the same keys.
+    The ledger keys touched by the batch (legs of the delivered and the
+    current version of each event) are written down before anything else
+    changes, so a restart of the same batch recomputes the same keys.
     """
     marker = f"{store.batches}/{batch_id}"
     if is_written(spark, f"{marker}/done"):
@@ -193,14 +193,16 @@ def merge_deliveries(
         return  # an empty batch
     if not is_written(spark, keys_path):
         changed = {}
-        for name, (planned, _, _) in plans.items():
+        for name, _, batch, schema, keys in chains:
+            planned = plans[name][0]
             if planned is not None:
-                changed[name] = planned[1].unionByName(planned[2])
+                replaced = planned[0].join(batch.select(*keys).distinct(), keys, "left_semi")
+                changed[name] = replaced.unionByName(batch.select(*schema.fieldNames()))
         legs = signed_legs(changed.get("evm"), changed.get("solana"), specs, None, with_lookback=False, dedupe=False)
         legs.select(*LEDGER_KEYS).distinct().write.mode("overwrite").parquet(keys_path)
     for planned, path, keys in plans.values():
         if planned is not None:
-            commit_merge(planned[0], path, keys)
+            commit_merge(planned[1], path, keys)
     affected = spark.read.parquet(keys_path)
     days = sorted(r["d"] for r in affected.select("d").distinct().collect())
     if days:

@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ingest, ledger, price and candidate pool jobs.
 
-Each stream reads a folder that a feed lands Parquet files in (delivery
-order is file order) and hands every micro-batch to ``foreachBatch``. The
+Each stream reads a folder that a feed lands Parquet files in and hands
+every micro-batch to ``foreachBatch``. The
 batch functions are idempotent merges keyed by event, so a micro-batch that
 is replayed after a stop (Spark replays the last uncommitted batch from the
 checkpoint) changes nothing the second time: no loss, no double counting.
@@ -24,14 +24,12 @@ from wallet_flows.storage import fingerprint, materialize, path_exists, write_pa
 from wallet_flows.functions.local import local_frame
 
 
-def feed_stream(spark: SparkSession, feed_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file feed as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(feed_dir)
-    )
+def feed_stream(spark: SparkSession, feed_dir: str, schema: T.StructType) -> DataFrame:
+    """A file feed as a stream. A batch takes all files that have arrived.
+
+    A batch rewrites the days that it touches, so a delivery of many files is merged once, not once a file.
+    """
+    return spark.readStream.schema(schema).parquet(feed_dir)
 
 
 def _run(stream: DataFrame, checkpoint: str, on_batch, *, output_mode: str = "append", once: bool = True) -> None:
@@ -144,11 +142,13 @@ class CandidatePoolStreams:
             return local_frame(self.spark, [], PRICES)
         return self.spark.read.schema(PRICES).parquet(self.prices_path).select(*PRICES.fieldNames())
 
+    def _clean(self, path: str, schema: T.StructType) -> DataFrame:
+        """A store's transfers. It holds one row per event, so reports need no time of delivery to choose by."""
+        found = read_day_table(self.spark, path, schema) if path_exists(self.spark, path) else local_frame(self.spark, [], schema)
+        return found.drop("ingested_at")
+
     def refresh(self) -> None:
-        evm = read_day_table(self.spark, self.store.evm, EVM_TRANSFERS) if path_exists(
-            self.spark, self.store.evm) else local_frame(self.spark, [], EVM_TRANSFERS)
-        sol = read_day_table(self.spark, self.store.solana, SOLANA_TRANSFERS) if path_exists(
-            self.spark, self.store.solana) else local_frame(self.spark, [], SOLANA_TRANSFERS)
+        evm, sol = self._clean(self.store.evm, EVM_TRANSFERS), self._clean(self.store.solana, SOLANA_TRANSFERS)
         fresh = materialize(candidate_pool_report(evm, sol, self._prices(), self.specs, self.as_of))
         if not path_exists(self.spark, self.report_path):
             fresh.write.mode("overwrite").partitionBy("d").parquet(self.report_path)
