@@ -93,7 +93,8 @@ class ValuationStreams:
             if not path_exists(self.spark, path):
                 continue
             specs = [s for s in self.specs if s.chain_name == chain]
-            kept = read_day_table(self.spark, path, TABLES[chain][0]).filter(wanted)
+            # One row per event, so no time of delivery is needed to choose by.
+            kept = read_day_table(self.spark, path, TABLES[chain][0]).filter(wanted).drop("ingested_at")
             other = local_frame(self.spark, [], TABLES[SOLANA if chain == ETHEREUM else ETHEREUM][0])
             transfers = tracked_transfers(*((kept, other) if chain == ETHEREUM else (other, kept)), specs, self.as_of)
             since = datetime.combine(min(first_days), time(), timezone.utc)
