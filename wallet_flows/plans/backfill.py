@@ -210,7 +210,7 @@ def merge_deliveries(
         sol = _read_store(spark, store.solana, SOLANA_TRANSFERS)
         evm = evm.filter(F.col("block_date").isin(_widen(days))) if evm is not None else None
         sol = sol.filter(F.col("block_date").isin(_widen(days))) if sol is not None else None
-        recomputed = daily_ledger(signed_legs(evm, sol, specs, None, with_lookback=False)).join(
+        recomputed = daily_ledger(signed_legs(evm, sol, specs, None, with_lookback=False, dedupe=False)).join(
             affected, LEDGER_KEYS, "left_semi"
         )
         if path_exists(spark, store.ledger):

@@ -71,8 +71,7 @@ def ledger_stream(
     schema = EVM_TRANSFERS if chain == "evm" else SOLANA_TRANSFERS
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
-        evm, sol = (rows, None) if chain == "evm" else (None, rows)
+        evm, sol = (batch, None) if chain == "evm" else (None, batch)
         merge_deliveries(spark, store, evm, sol, specs, f"{chain}-{stream}-{batch_id}")
 
     return _run(feed_stream(spark, feed_dir, schema), checkpoint, on_batch, once=once)
