@@ -187,9 +187,9 @@ def merge_deliveries(
         chains.append(("evm", store.evm, evm_batch, EVM_TRANSFERS, EVM_EVENT_KEY))
     if solana_batch is not None and any(s.chain_name == SOLANA for s in specs):
         chains.append(("solana", store.solana, solana_batch, SOLANA_TRANSFERS, SOLANA_EVENT_KEY))
-    plans = {name: (plan_merge(spark, path, batch, schema, keys), path, keys)
+    plans = {name: (plan_merge(spark, path, batch, schema, keys), path)
              for name, path, batch, schema, keys in chains}
-    if all(planned is None for planned, _, _ in plans.values()):
+    if all(planned is None for planned, _ in plans.values()):
         return  # an empty batch
     if not is_written(spark, keys_path):
         changed = {}
@@ -200,9 +200,9 @@ def merge_deliveries(
                 changed[name] = replaced.unionByName(batch.select(*schema.fieldNames()))
         legs = signed_legs(changed.get("evm"), changed.get("solana"), specs, None, with_lookback=False, dedupe=False)
         legs.select(*LEDGER_KEYS).distinct().write.mode("overwrite").parquet(keys_path)
-    for planned, path, keys in plans.values():
+    for planned, path in plans.values():
         if planned is not None:
-            commit_merge(planned[1], path, keys)
+            commit_merge(planned[1], path)
     affected = spark.read.parquet(keys_path)
     days = sorted(r["d"] for r in affected.select("d").distinct().collect())
     if days:
